@@ -22,6 +22,8 @@ REPLICA_SOURCES = {
 }
 BUSINESS = ["FIRST_NAME", "LAST_NAME", "EMAIL", "PHONE", "CREATED_AT"]
 LOG_ORDER = ["offset", "partition"]
+# Columns identifying a message, in display order.
+POSITION = ["partition", "offset"]
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from keyfold.functions.keys import (
 from keyfold.functions.records import parse_changes, record_schema, row_image_schema, value_text
 from keyfold.plans.customers import (
     BUSINESS,
-    LOG_ORDER,
+    POSITION,
     distinct_changes,
     distinct_messages,
     log_table,
@@ -37,7 +37,7 @@ DISPLAY = ["ID_numeric", *BUSINESS, "__op", "__deleted"]
 def display_columns(parsed: DataFrame) -> DataFrame:
     """The key, the five business columns, ``__op`` and ``__deleted``."""
     return parsed.select(
-        *[c for c in LOG_ORDER if c in parsed.columns],
+        *[c for c in POSITION if c in parsed.columns],
         F.col("id_numeric").alias("ID_numeric"),
         *BUSINESS,
         "__op",
@@ -78,13 +78,13 @@ def value_to_text(spark: SparkSession, tables: str) -> DataFrame:
 def parse_wrapped(spark: SparkSession, tables: str) -> DataFrame:
     """Wrapped change records parsed with the declared schema and flattened."""
     msgs = distinct_messages(log_table(spark, tables, spread=False))
-    return parse_changes(msgs, record_schema(), "wrapped", keep=LOG_ORDER)
+    return parse_changes(msgs, record_schema(), "wrapped", keep=POSITION)
 
 
 def parse_bare(spark: SparkSession, tables: str) -> DataFrame:
     """Bare change records (no envelope) parsed with the declared schema."""
     msgs = distinct_messages(log_table(spark, tables, "bare_log", spread=False))
-    return parse_changes(msgs, record_schema(), "bare", keep=LOG_ORDER)
+    return parse_changes(msgs, record_schema(), "bare", keep=POSITION)
 
 
 def parse_after_image(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,12 +92,12 @@ def parse_after_image(spark: SparkSession, tables: str) -> DataFrame:
     msgs = distinct_messages(log_table(spark, tables, "after_log", spread=False))
     from keyfold.functions.records import LATE_IMAGE_FIELDS
 
-    return parse_changes(msgs, row_image_schema(LATE_IMAGE_FIELDS), "after", keep=LOG_ORDER)
+    return parse_changes(msgs, row_image_schema(LATE_IMAGE_FIELDS), "after", keep=POSITION)
 
 
 def project_display(spark: SparkSession, tables: str) -> DataFrame:
     """The eight display columns of each change (key, business columns, op, deleted flag)."""
-    return inspect_changes(spark, tables).drop(*LOG_ORDER)
+    return inspect_changes(spark, tables).drop(*POSITION)
 
 
 def project_sink_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,7 +108,7 @@ def project_sink_columns(spark: SparkSession, tables: str) -> DataFrame:
 def project_business_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Decoded key renamed to ``ID`` and the five business columns, no metadata."""
     parsed = distinct_changes(spark, tables)
-    return parsed.select(*LOG_ORDER, F.col("id_numeric").alias("ID"), *BUSINESS)
+    return parsed.select(*POSITION, F.col("id_numeric").alias("ID"), *BUSINESS)
 
 
 def filter_ops(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,21 +124,21 @@ def filter_not_deleted(spark: SparkSession, tables: str) -> DataFrame:
 def decode_key_binary(spark: SparkSession, tables: str) -> DataFrame:
     """Unsigned key of each change (empty bytes give 0)."""
     parsed = distinct_changes(spark, tables)
-    return parsed.select(*LOG_ORDER, F.hex("ID.value").alias("key_hex"), "id_numeric")
+    return parsed.select(*POSITION, F.hex("ID.value").alias("key_hex"), "id_numeric")
 
 
 def decode_key_base64(spark: SparkSession, tables: str) -> DataFrame:
     """Unsigned key decoded from base64 text, as a schema-less reader sees the key."""
     msgs = distinct_messages(log_table(spark, tables, spread=False))
     text = F.get_json_object(value_text("value"), "$.payload.ID.value")
-    return msgs.select(*LOG_ORDER, text.alias("key_base64"), unsigned_key(base64_bytes(text)).alias("id_numeric"))
+    return msgs.select(*POSITION, text.alias("key_base64"), unsigned_key(base64_bytes(text)).alias("id_numeric"))
 
 
 def decode_key_sql(spark: SparkSession, tables: str) -> DataFrame:
     """The key decoded by the SQL function ``decode_key`` (empty bytes give NULL)."""
     register_sql_decoder(spark, "decode_key")
-    parsed = parse_changes(distinct_messages(log_table(spark, tables, spread=False)), keep=LOG_ORDER)
-    return parsed.selectExpr(*LOG_ORDER, "hex(ID.value) AS key_hex", "decode_key(ID.value) AS ID")
+    parsed = parse_changes(distinct_messages(log_table(spark, tables, spread=False)), keep=POSITION)
+    return parsed.selectExpr(*POSITION, "hex(ID.value) AS key_hex", "decode_key(ID.value) AS ID")
 
 
 def decode_key_if_present(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,6 +22,7 @@ from keyfold.functions.keys import register_sql_decoder
 from keyfold.functions.records import parse_changes, record_schema
 from keyfold.operators.latest import latest_per_key
 from keyfold.operators.schema_check import SchemaMismatch
+from keyfold.plans import sql_common as S
 from keyfold.plans.customers import (
     BUSINESS,
     LOG_ORDER,
@@ -410,3 +411,61 @@ def fail_and_replay(spark: SparkSession, tables: str) -> DataFrame:
         raise RuntimeError("the injected failure did not stop the query")
     replicate_log_stream(spark, tables, target, checkpoint, file_glob="change_log.parquet")
     return keyed_table.read_keyed_table(spark, target)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, over the raw tables.
+
+SOFT_DELETE_REPLICA_SQL = f"SELECT {S.REPLICA_SELECT} FROM ({S.latest_by_key(S.flat_changes())})"
+
+LIVE_CUSTOMERS_SQL = f"""
+SELECT {S.REPLICA_SELECT} FROM ({S.latest_by_key(S.flat_changes())})
+WHERE deleted IS DISTINCT FROM 'true'"""
+
+DELETED_KEYS_SQL = f"""
+SELECT id_numeric, part AS "partition", off AS "offset", source_ts_ms AS deleted_ts_ms
+FROM ({S.latest_by_key(S.flat_changes())}) WHERE deleted = 'true'"""
+
+HARD_DELETE_REPLICA_SQL = f"""
+SELECT id_numeric, first_name, last_name, email, phone, created_at
+FROM ({S.latest_by_key(S.flat_changes())})
+WHERE op IS DISTINCT FROM 'd' AND deleted IS DISTINCT FROM 'true'"""
+
+SOURCE_TIME_REPLICA_SQL = f"""
+SELECT {S.REPLICA_SELECT}
+FROM ({S.latest_by_key(S.flat_changes(), "source_ts_ms DESC NULLS LAST, off DESC, part DESC")})"""
+
+IGNORE_DELETES_REPLICA_SQL = f"""
+SELECT id_numeric AS "ID", first_name AS "FIRST_NAME", last_name AS "LAST_NAME", email AS "EMAIL",
+       phone AS "PHONE", created_at AS "CREATED_AT"
+FROM ({S.latest_by_key(f"SELECT * FROM ({S.batches_of('replica_ignore_deletes')}) WHERE deleted <> 'true'")})"""
+
+BY_OP_REPLICA_SQL = f"""
+SELECT {S.REPLICA_SELECT}
+FROM ({S.latest_by_key(f'''
+  SELECT * REPLACE (CASE WHEN octet_length(id_bytes) = 0 THEN NULL ELSE id_numeric END AS id_numeric)
+  FROM ({S.batches_of('replica_by_op', 'bare_log', S.flat_changes('bare_log', '$'))})
+  WHERE op IN ('c', 'u', 'r')''')})"""
+
+REPLICA_AS_OF_SECOND_BATCH_SQL = f"""
+SELECT {S.REPLICA_SELECT}
+FROM ({S.latest_by_key(f'''
+  SELECT * FROM ({S.batches_of('replica_soft_delete')})
+  WHERE batch_id <= (SELECT batch_id FROM (SELECT DISTINCT batch_id FROM offset_ranges
+                      WHERE checkpoint = 'replica_soft_delete') ORDER BY batch_id LIMIT 1 OFFSET 1)''')})"""
+
+REPLICA_WITHOUT_THIRD_BATCH_SQL = f"""
+SELECT {S.REPLICA_SELECT}
+FROM ({S.latest_by_key(f'''
+  SELECT * FROM ({S.batches_of('replica_soft_delete')})
+  WHERE batch_id <> (SELECT batch_id FROM (SELECT DISTINCT batch_id FROM offset_ranges
+                      WHERE checkpoint = 'replica_soft_delete') ORDER BY batch_id LIMIT 1 OFFSET 2)''')})"""
+
+GUARDED_REPLICA_SQL = f"""
+SELECT {S.REPLICA_SELECT} FROM ({S.latest_by_key(S.batches_of('replica_ignore_deletes'))})"""
+
+MERGED_REPLICA_SQL = f"""
+WITH log_rows AS (SELECT {S.REPLICA_SELECT} FROM ({S.latest_by_key(S.flat_changes())}))
+SELECT * FROM log_rows
+UNION ALL
+SELECT * FROM customer_replica r WHERE r.id_numeric NOT IN (SELECT id_numeric FROM log_rows)"""

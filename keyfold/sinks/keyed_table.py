@@ -188,22 +188,28 @@ def upsert_batch(
     latest.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(f"{path}/data/{SEQ_COL}={int(write_seq)}")
 
 
+def _nullable(t: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in t.fields])
+
+
 def read_keyed_table(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
     """Current rows of a keyed table: the latest row per key over all writes."""
     meta = table_meta(spark, path)
     keys = meta["keys"]
     schema = T.StructType.fromJson(json.loads(meta["schema"]))
-    raw = spark.read.option("basePath", f"{path}/data").parquet(f"{path}/data")
-    if ORDER_COL not in raw.columns:
-        return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = latest_per_key(
-        raw.filter(F.col(ORDER_COL).isNotNull()),
-        keys,
-        [ORDER_COL, SEQ_COL],
-        values + ([ORDER_COL] if with_order else []),
+    order = T.StructType.fromJson(json.loads(meta["order"]))
+    stored = T.StructType(
+        _nullable(schema).fields
+        + [
+            T.StructField(ORDER_COL, order, True),
+            T.StructField(SEQ_COL, T.LongType(), True),
+            T.StructField(BUCKET_COL, T.IntegerType(), True),
+        ]
     )
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    raw = spark.read.schema(stored).option("basePath", f"{path}/data").parquet(f"{path}/data")
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = latest_per_key(raw, keys, [ORDER_COL, SEQ_COL], values + ([ORDER_COL] if with_order else []))
+    cols = [F.col(f.name) for f in schema.fields]
     if with_order:
         cols.append(F.col(ORDER_COL))
     return latest.select(*cols)

@@ -32,9 +32,9 @@ def _events(stream: DataFrame) -> DataFrame:
 
 WINDOW_SCHEMA = T.StructType(
     [
-        T.StructField("window_start", T.TimestampType(), False),
+        T.StructField("window_start", T.TimestampType(), True),
         T.StructField("window_end", T.TimestampType(), True),
-        T.StructField("op", T.StringType(), False),
+        T.StructField("op", T.StringType(), True),
         T.StructField("messages", T.LongType(), True),
     ]
 )
