@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyfold.plans import sql_common as S
 from keyfold.plans.customers import LOG_ORDER, decoded_changes, distinct_messages, is_true, log_table, table
 from keyfold.session import run_folder
 from keyfold.sources.batches import assign_batches, batch_ids
@@ -173,3 +174,42 @@ def skip_empty_batch(spark: SparkSession, tables: str, checkpoint: str = FLAGSHI
     sink = _replay_into_table(spark, tables, checkpoint, work)
     rows = [(r.batch_id, r.status, r.received, r.written) for r in sink.reports]
     return spark.createDataFrame(rows, "batch_id bigint, status string, rows_received bigint, rows_written bigint")
+
+
+# ------------------------------------------------------------ reference SQL
+
+_IDS = "SELECT DISTINCT batch_id FROM offset_ranges WHERE checkpoint = 'replica_soft_delete'"
+_TAGGED = S.batches_of("replica_soft_delete")
+
+NULL_KEY_COUNTS_BY_BATCH_SQL = f"""
+SELECT i.batch_id, coalesce(c.messages, 0) AS messages, coalesce(c.tombstones, 0) AS tombstones,
+       coalesce(c.null_keys, 0) AS null_keys
+FROM ({_IDS}) i LEFT JOIN (
+  SELECT batch_id, count(*) AS messages, count(*) FILTER (WHERE val IS NULL) AS tombstones,
+         count(*) FILTER (WHERE id_numeric IS NULL) AS null_keys
+  FROM ({_TAGGED}) GROUP BY batch_id) c USING (batch_id)"""
+
+BATCH_CHANGE_SUMMARY_SQL = f"""
+WITH t AS (SELECT * FROM ({_TAGGED}) WHERE id_numeric IS NOT NULL),
+pk AS (
+  SELECT batch_id, id_numeric, count(*) AS n, arg_max_null(deleted, (off, part)) AS last_deleted,
+         min(batch_id) OVER (PARTITION BY id_numeric) AS first_batch
+  FROM t GROUP BY batch_id, id_numeric)
+SELECT i.batch_id, CAST(coalesce(sum(n), 0) AS BIGINT) AS messages, count(pk.id_numeric) AS keys,
+       count(*) FILTER (WHERE pk.batch_id = first_batch) AS new_keys,
+       count(*) FILTER (WHERE last_deleted = 'true') AS deleted_keys
+FROM ({_IDS}) i LEFT JOIN pk USING (batch_id)
+GROUP BY i.batch_id"""
+
+REPLICA_SIZE_BY_BATCH_SQL = f"""
+WITH t AS (SELECT * FROM ({_TAGGED}) WHERE id_numeric IS NOT NULL)
+SELECT i.batch_id,
+       (SELECT count(DISTINCT id_numeric) FROM t WHERE t.batch_id <= i.batch_id) AS keys,
+       (SELECT count(*) FROM (
+          SELECT arg_max_null(deleted, (off, part)) AS d FROM t WHERE t.batch_id <= i.batch_id GROUP BY id_numeric)
+        WHERE d IS DISTINCT FROM 'true') AS live_keys
+FROM ({_IDS}) i"""
+
+BATCH_PREVIEW_SQL = f"""
+SELECT i.batch_id, coalesce(c.n, 0) AS rows_in_batch, CAST(least(20, coalesce(c.n, 0)) AS INTEGER) AS rows_shown
+FROM ({_IDS}) i LEFT JOIN (SELECT batch_id, count(*) AS n FROM ({_TAGGED}) GROUP BY batch_id) c USING (batch_id)"""

@@ -15,6 +15,7 @@ from keyfold.functions.keys import unsigned_key
 from keyfold.functions.records import LATE_IMAGE_FIELDS, parse_full
 from keyfold.operators.latest import latest_per_key
 from keyfold.operators.ordered import previous_row
+from keyfold.plans import sql_common as S
 from keyfold.plans.customers import BUSINESS, LOG_ORDER, decoded_changes, is_true, log_table
 from keyfold.session import run_folder
 from keyfold.sinks import keyed_table
@@ -212,3 +213,56 @@ def replicate_all_shards(spark: SparkSession, tables: str) -> DataFrame:
     )
     keyed_table.upsert_batch(spark, current.withColumn("_rank", F.lit(0)), target, 0)
     return keyed_table.read_keyed_table(spark, target)
+
+
+# ------------------------------------------------------------ reference SQL
+
+_IMAGE = ["first_name", "last_name", "email", "phone", "created_at", "segment", "credit_limit"]
+
+
+def _current(col: str) -> str:
+    return f"CASE WHEN op = 'd' THEN before_{col} ELSE after_{col} END AS {col}"
+
+
+AFTER_IMAGE_REPLICA_SQL = f"""
+SELECT id_numeric, {', '.join(_current(c) for c in _IMAGE)}, op, source_ts_ms, coalesce(op = 'd', false) AS deleted
+FROM ({S.latest_by_key(S.full_changes())})"""
+
+CHANGED_COLUMNS_SQL = f"""
+SELECT id_numeric, "partition", "offset", changed, CAST(len(changed) AS INTEGER) AS n_changed FROM (
+  SELECT id_numeric, part AS "partition", off AS "offset",
+         list_sort(list_filter([{', '.join(
+             f"CASE WHEN before_{c} IS DISTINCT FROM after_{c} THEN '{c.upper()}' END" for c in _IMAGE)}],
+             lambda x: x IS NOT NULL)) AS changed
+  FROM ({S.full_changes()}) WHERE op = 'u' AND has_before AND after_present)"""
+
+_DIFFERS = " OR ".join(
+    [f"before_{c} IS DISTINCT FROM prev_{c}" for c in _IMAGE + ["id_bytes", "id_scale"]]
+)
+
+BEFORE_AFTER_CONSISTENCY_SQL = f"""
+SELECT id_numeric, "partition", "offset", op, reason FROM (
+  SELECT id_numeric, part AS "partition", off AS "offset", op, has_before,
+         CASE WHEN rn = 1 THEN 'no_previous' WHEN NOT prev_present THEN 'previous_deleted'
+              WHEN {_DIFFERS} THEN 'differs' END AS reason
+  FROM (
+    SELECT *, row_number() OVER w AS rn, lag(after_present) OVER w AS prev_present,
+           {', '.join(f"lag(after_{c}) OVER w AS prev_{c}" for c in _IMAGE + ["id_bytes", "id_scale"])}
+    FROM ({S.full_changes()}) WHERE id_numeric IS NOT NULL AND op IS NOT NULL
+    WINDOW w AS (PARTITION BY id_numeric ORDER BY off, part)))
+WHERE op IN ('u', 'd') AND has_before AND reason IS NOT NULL"""
+
+_FLAT_SHARD = """SELECT id_numeric, first_name, last_name, email, phone, created_at,
+       coalesce(deleted = 'true', false) AS deleted, source_ts_ms, '{name}' AS log
+FROM ({latest})"""
+
+ALL_SHARDS_SQL = f"""
+SELECT id_numeric, first_name, last_name, email, phone, created_at, deleted, source_ts_ms, log FROM (
+  {_FLAT_SHARD.format(name='change_log', latest=S.latest_by_key(S.flat_changes('change_log')))}
+  UNION ALL
+  {_FLAT_SHARD.format(name='bare_log', latest=S.latest_by_key(S.flat_changes('bare_log', '$')))}
+  UNION ALL
+  SELECT id_numeric, {', '.join(_current(c) for c in _IMAGE[:5])}, coalesce(op = 'd', false) AS deleted,
+         source_ts_ms, 'after_log' AS log
+  FROM ({S.latest_by_key(S.full_changes())}))
+QUALIFY row_number() OVER (PARTITION BY id_numeric ORDER BY source_ts_ms DESC NULLS LAST, log) = 1"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.latest import first_per_key
 from keyfold.operators.ordered import prior_max, rank_in_key
+from keyfold.plans import sql_common as S
 from keyfold.plans.customers import BUSINESS, LOG_ORDER, distinct_changes, utc_date
 from keyfold.session import run_folder
 
@@ -100,3 +101,47 @@ def new_customers_daily(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if(F.col("__op") == "r").alias("snapshot"),
         F.count_if(F.col("__op") == "c").alias("created"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+_KEYED = f"SELECT * FROM ({S.flat_changes()}) WHERE id_numeric IS NOT NULL"
+
+KEY_VERSION_HISTORY_SQL = f"""
+SELECT id_numeric, CAST(row_number() OVER w AS INTEGER) AS version, part AS "partition", off AS "offset",
+       first_name, last_name, email, phone, created_at, op AS __op, deleted AS __deleted,
+       source_ts_ms AS __source_ts_ms,
+       row_number() OVER w = count(*) OVER (PARTITION BY id_numeric) AS is_current
+FROM ({_KEYED})
+WINDOW w AS (PARTITION BY id_numeric ORDER BY off, part)"""
+
+REINSERTED_KEYS_SQL = f"""
+WITH k AS ({_KEYED}),
+firsts AS (SELECT id_numeric, count(*) AS deletes, min((off, part)) AS first_d FROM k WHERE op = 'd'
+           GROUP BY id_numeric)
+SELECT f.id_numeric, f.deletes, count(*) AS reinserts
+FROM k JOIN firsts f USING (id_numeric)
+WHERE k.op = 'c' AND (k.off, k.part) > f.first_d
+GROUP BY f.id_numeric, f.deletes"""
+
+LATE_CHANGE_REPORT_SQL = f"""
+SELECT id_numeric, "partition", "offset", source_ts_ms, prior_max_ts_ms,
+       prior_max_ts_ms - source_ts_ms AS lateness_ms
+FROM (
+  SELECT id_numeric, part AS "partition", off AS "offset", source_ts_ms,
+         max(source_ts_ms) OVER (PARTITION BY id_numeric, part ORDER BY off
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_ts_ms
+  FROM ({_KEYED}) WHERE source_ts_ms IS NOT NULL)
+WHERE prior_max_ts_ms > source_ts_ms"""
+
+TOP_CHANGED_KEYS_SQL = f"""
+WITH c AS (SELECT id_numeric, count(*) AS messages FROM ({_KEYED}) GROUP BY id_numeric)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, id_numeric) AS INTEGER) AS rank, id_numeric, messages,
+       messages / (SELECT sum(messages) FROM c) AS share
+FROM c ORDER BY messages DESC, id_numeric LIMIT 10"""
+
+NEW_CUSTOMERS_DAILY_SQL = f"""
+SELECT {S.utc_arrival_day('ts')} AS arrival_date, count(*) AS first_seen,
+       count(*) FILTER (WHERE op = 'r') AS snapshot, count(*) FILTER (WHERE op = 'c') AS created
+FROM ({_KEYED} QUALIFY row_number() OVER (PARTITION BY id_numeric ORDER BY off, part) = 1)
+GROUP BY 1"""

@@ -18,6 +18,7 @@ from keyfold.functions.keys import (
     unsigned_key,
 )
 from keyfold.functions.records import parse_changes, record_schema, row_image_schema, value_text
+from keyfold.plans import sql_common as S
 from keyfold.plans.customers import (
     BUSINESS,
     POSITION,
@@ -191,3 +192,38 @@ def console_sink(spark: SparkSession, tables: str, rows: int = 20) -> DataFrame:
     query.processAllAvailable()
     query.stop()
     return inspect_changes(spark, tables)
+
+
+# ------------------------------------------------------------ reference SQL
+
+INSPECT_CHANGES_SQL = f"""
+SELECT part AS "partition", off AS "offset", id_numeric AS "ID_numeric", first_name AS "FIRST_NAME",
+       last_name AS "LAST_NAME", email AS "EMAIL", phone AS "PHONE", created_at AS "CREATED_AT",
+       op AS "__op", deleted AS "__deleted"
+FROM ({S.flat_changes()})"""
+
+DECODED_KEYS_SIGNED_SQL = f"""
+SELECT part AS "partition", off AS "offset", hex(id_bytes) AS key_hex,
+       {S.signed_key('id_bytes')} AS key_signed, id_numeric AS key_unsigned
+FROM ({S.flat_changes()})"""
+
+DECODED_KEYS_SCALED_SQL = f"""
+SELECT part AS "partition", off AS "offset", id_scale AS key_scale,
+       CASE WHEN id_numeric IS NOT NULL AND id_scale IS NOT NULL THEN
+         TRY_CAST(CAST(id_numeric AS VARCHAR) || 'E' || CAST(-id_scale AS VARCHAR) AS DECIMAL(38, 10)) END
+         AS key_scaled
+FROM ({S.flat_changes()})"""
+
+FILTER_OPS_SQL = f"""
+SELECT {S.REPLICA_SELECT}, part AS "partition", off AS "offset"
+FROM ({S.flat_changes()}) WHERE op IN ('c', 'u', 'r')"""
+
+FILTER_NOT_DELETED_SQL = f"""
+SELECT {S.REPLICA_SELECT}, part AS "partition", off AS "offset"
+FROM ({S.flat_changes()}) WHERE deleted <> 'true'"""
+
+SOURCE_FROM_LATEST_SQL = """
+SELECT DISTINCT topic, "partition", "offset" FROM change_log c
+WHERE "offset" >= coalesce((SELECT min(start_offset) FROM offset_ranges r
+                            WHERE r.checkpoint = 'replica_ignore_deletes' AND r.topic = c.topic
+                              AND r."partition" = c."partition"), 0)"""

@@ -14,6 +14,7 @@ from keyfold.functions.records import parse_once, value_text
 from keyfold.operators import json_types as J
 from keyfold.operators.latest import latest_per_key
 from keyfold.operators.ordered import next_value
+from keyfold.plans import sql_common as S
 from keyfold.plans.customers import (
     decoded_changes,
     distinct_messages,
@@ -225,3 +226,98 @@ def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
     out = f"{run_folder(spark, 'quarantine_bad_messages')}/quarantine"
     bad.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------ reference SQL
+
+_DISTINCT = 'SELECT DISTINCT ON ("partition", "offset") * FROM {log}'
+
+DUPLICATE_DELIVERY_REPORT_SQL = f"""
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS deliveries
+FROM ({_DISTINCT.format(log='change_log')}) WHERE "value" IS NOT NULL
+GROUP BY "partition", "value" HAVING count(*) >= 2"""
+
+DEDUPED_LOG_SQL = f"""
+SELECT "partition", "offset", "key", "value"
+FROM ({_DISTINCT.format(log='change_log')}) m
+WHERE "value" IS NULL
+   OR "offset" = (SELECT min(d."offset") FROM change_log d
+                  WHERE d."partition" = m."partition" AND d."value" = m."value")"""
+
+OFFSET_GAPS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS log, "partition", "offset" + 1 AS gap_start, next_offset - 1 AS gap_end,
+       next_offset - "offset" - 1 AS missing
+FROM (SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS next_offset
+      FROM (SELECT DISTINCT "partition", "offset" FROM {name}))
+WHERE next_offset > "offset" + 1"""
+    for name in LOGS
+)
+
+_KEYED_BY_LOG = {
+    "change_log": f"SELECT part, off, id_numeric FROM ({S.flat_changes('change_log')})",
+    "bare_log": f"SELECT part, off, id_numeric FROM ({S.flat_changes('bare_log', '$')})",
+    "after_log": f"SELECT part, off, id_numeric FROM ({S.full_changes('after_log')})",
+}
+
+PARTITION_SKEW_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS log, part AS "partition", count(*) AS messages, count(id_numeric) AS keyed,
+       count(DISTINCT id_numeric) AS distinct_keys,
+       (SELECT id_numeric FROM ({q}) t WHERE t.part = m.part AND id_numeric IS NOT NULL
+        GROUP BY id_numeric ORDER BY count(*) DESC, id_numeric LIMIT 1) AS top_key,
+       coalesce((SELECT count(*) FROM ({q}) t WHERE t.part = m.part AND id_numeric IS NOT NULL
+        GROUP BY id_numeric ORDER BY count(*) DESC, id_numeric LIMIT 1), 0) AS top_messages,
+       coalesce((SELECT count(*) FROM ({q}) t WHERE t.part = m.part AND id_numeric IS NOT NULL
+        GROUP BY id_numeric ORDER BY count(*) DESC, id_numeric LIMIT 1), 0) / count(*) AS top_share
+FROM ({q}) m GROUP BY part"""
+    for name, q in _KEYED_BY_LOG.items()
+)
+
+KEY_PARTITION_CHECK_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS log, id_numeric, CAST(count(DISTINCT part) AS INTEGER) AS partitions, count(*) AS messages
+FROM ({q}) WHERE id_numeric IS NOT NULL GROUP BY id_numeric HAVING count(DISTINCT part) > 1"""
+    for name, q in _KEYED_BY_LOG.items()
+)
+
+MESSAGE_SIZE_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS log, {S.utc_arrival_day('"timestamp"')} AS arrival_date, count(*) AS messages,
+       count(*) FILTER (WHERE "value" IS NULL) AS tombstones,
+       CAST(coalesce(sum(octet_length("value")), 0) AS BIGINT) AS value_bytes,
+       CAST(coalesce(max(octet_length("value")), 0) AS BIGINT) AS max_value_bytes
+FROM ({_DISTINCT.format(log=name)}) GROUP BY 2"""
+    for name in LOGS
+)
+
+COMPACTED_LOG_SQL = """
+SELECT "key", "partition", "offset", "value" FROM (
+  SELECT *, row_number() OVER (PARTITION BY "key" ORDER BY "offset" DESC, "partition" DESC) AS rn FROM change_log)
+WHERE rn = 1 AND "value" IS NOT NULL"""
+
+
+def _fits(path: str, kind: str) -> str:
+    t = f"json_type(v, '{path}')"
+    if kind == "object":
+        return f"{t} = 'OBJECT'"
+    if kind == "integer":
+        return f"{t} IN ('BIGINT', 'UBIGINT')"
+    return f"{t} IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')"
+
+
+_BAD_FIELD = " OR ".join(
+    [f"(json_type(v, '$.payload.{n}') NOT IN ('NULL') AND NOT ({_fits('$.payload.' + n, k)}))" for n, k in PAYLOAD_KINDS]
+    + ["(json_type(v, '$.payload.ID.scale') NOT IN ('NULL') AND NOT (json_type(v, '$.payload.ID.scale') IN ('BIGINT', 'UBIGINT')))"]
+)
+
+QUARANTINE_SQL = f"""
+SELECT part AS "partition", off AS "offset", reason, decode(val) AS raw_value FROM (
+  SELECT part, off, val, CASE
+    WHEN val IS NULL THEN 'tombstone'
+    WHEN v IS NULL OR coalesce(json_type(v, '$.payload'), '') <> 'OBJECT' THEN 'malformed'
+    WHEN {S.unsigned_key(S.id_bytes('v', '$.payload'))} IS NULL THEN 'bad_key'
+    WHEN {_BAD_FIELD} THEN 'bad_field'
+  END AS reason
+  FROM ({S.distinct_docs('change_log')}))
+WHERE reason IS NOT NULL"""

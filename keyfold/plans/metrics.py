@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.plans import sql_common as S
 from keyfold.plans.customers import distinct_changes, utc_date, utc_date_of_ms
 
 
@@ -55,3 +56,17 @@ def approx_distinct_keys_daily(spark: SparkSession, tables: str, rsd: float = 0.
     return changes.groupBy(utc_date("timestamp").alias("arrival_date")).agg(
         F.approx_count_distinct("id_numeric", rsd).cast("double").alias("distinct_keys")
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+CHANGE_COUNTS_BY_DAY_OP_SQL = f"""
+SELECT {S.utc_day('source_ts_ms')} AS day, op, count(*) AS messages
+FROM ({S.flat_changes()}) GROUP BY 1, 2"""
+
+REPLICATION_LAG_DAILY_SQL = f"""
+SELECT arrival_date, count(*) AS messages, min(lag_ms) AS min_lag_ms, max(lag_ms) AS max_lag_ms,
+       avg(lag_ms) AS avg_lag_ms, count(*) FILTER (WHERE lag_ms > 3600000) AS over_hour
+FROM (SELECT {S.utc_arrival_day('ts')} AS arrival_date, (epoch_us(ts) // 1000) - source_ts_ms AS lag_ms
+      FROM ({S.flat_changes()}) WHERE source_ts_ms IS NOT NULL AND ts IS NOT NULL)
+GROUP BY 1"""

@@ -18,6 +18,7 @@ from keyfold.operators.schema_ops import (
     layout_diff,
     leaf_fields,
 )
+from keyfold.plans import sql_common as S
 from keyfold.plans.customers import distinct_messages, log_table, table
 from keyfold.session import run_folder
 from keyfold.sinks import keyed_table
@@ -241,3 +242,55 @@ def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------ reference SQL
+
+SCHEMA_DIFF_SQL = """
+WITH l AS (SELECT DISTINCT column_name, data_type FROM target_schemas WHERE table_name = 'crm.customers_replica'),
+     r AS (SELECT DISTINCT column_name, data_type FROM target_schemas WHERE table_name = 'crm.customers_ddl')
+SELECT 'left_only' AS side, * FROM (SELECT * FROM l EXCEPT SELECT * FROM r)
+UNION ALL
+SELECT 'right_only' AS side, * FROM (SELECT * FROM r EXCEPT SELECT * FROM l)"""
+
+CREATED_TABLE_LAYOUT_SQL = """
+SELECT column_name, ordinal, data_type, nullable, is_key, hash_buckets
+FROM target_schemas WHERE table_name = 'crm.customers_ddl'"""
+
+
+def _profile_row(name: str, kind: str) -> str:
+    path = f"$.payload.{name}"
+    t = f"json_type(v, '{path}')"
+    if kind == "object":
+        fit = f"{t} = 'OBJECT'"
+    elif kind == "integer":
+        fit = f"{t} IN ('BIGINT', 'UBIGINT')"
+    else:
+        fit = f"{t} IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')"
+    return f"""
+SELECT '{name}' AS field, count(*) FILTER (WHERE {t} <> 'NULL' AND {fit}) AS filled,
+       count(*) FILTER (WHERE {t} = 'NULL') AS nulls, count(*) FILTER (WHERE {t} IS NULL) AS absent,
+       count(*) FILTER (WHERE {t} <> 'NULL' AND NOT ({fit})) AS mistyped
+FROM docs"""
+
+
+PAYLOAD_FIELD_PROFILE_SQL = (
+    f"WITH docs AS (SELECT v FROM ({S.distinct_docs('change_log')}) WHERE json_type(v, '$.payload') = 'OBJECT') "
+    + " UNION ALL ".join(_profile_row(n, k) for n, k in PAYLOAD_KINDS)
+)
+
+_DRIFT = {
+    "change_log": ("$.payload", "$.payload.__source_ts_ms"),
+    "bare_log": ("$", "$.__source_ts_ms"),
+    "after_log": ("$.payload.after", "$.payload.source.ts_ms"),
+}
+
+SCHEMA_DRIFT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS log, field_name, count(*) AS messages, min(ts) AS first_seen_ms, max(ts) AS last_seen_ms
+FROM (SELECT DISTINCT part, off, unnest(json_keys(v, '{image}')) AS field_name,
+             {S.integer_field('v', time)} AS ts
+      FROM ({S.distinct_docs(name)}) WHERE json_type(v, '{image}') = 'OBJECT')
+GROUP BY field_name"""
+    for name, (image, time) in _DRIFT.items()
+)

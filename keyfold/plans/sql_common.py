@@ -132,11 +132,11 @@ def batches_of(checkpoint: str, log: str = "change_log", changes: str | None = N
 
 
 def utc_day(ms_expr: str) -> str:
-    return f"DATE '1970-01-01' + CAST(floor({ms_expr} / 86400000) AS INTEGER)"
+    return f"CAST(DATE '1970-01-01' + CAST(floor({ms_expr} / 86400000) AS INTEGER) AS DATE)"
 
 
 def utc_arrival_day(ts_expr: str) -> str:
-    return f"DATE '1970-01-01' + CAST(floor(epoch_us({ts_expr}) / 86400000000) AS INTEGER)"
+    return f"CAST(DATE '1970-01-01' + CAST(floor(epoch_us({ts_expr}) / 86400000000) AS INTEGER) AS DATE)"
 
 
 REPLICA_SELECT = """id_numeric, first_name, last_name, email, phone, created_at,
@@ -148,3 +148,29 @@ def latest_by_key(rows: str, order: str = "off DESC, part DESC") -> str:
     return f"""
     SELECT * FROM ({rows}) WHERE id_numeric IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id_numeric ORDER BY {order}) = 1"""
+
+
+def signed_key(bytes_expr: str) -> str:
+    """Two's-complement big-endian integer of a blob; NULL when empty or out of range."""
+    h = f"hex({bytes_expr})"
+    n = f"length({h})"
+    low = f"right({h}, 16)"
+    fill = f"CASE WHEN {h} >= '8' THEN 'F' ELSE '0' END"
+    short = f"TRY_CAST('0x' || lpad({h}, 16, {fill}) AS UBIGINT)"
+    long_ok = (
+        f"((regexp_matches(left({h}, {n} - 16), '^0+$') AND {low} < '8') "
+        f"OR (regexp_matches(left({h}, {n} - 16), '^F+$') AND {low} >= '8'))"
+    )
+    long_v = f"TRY_CAST('0x' || {low} AS UBIGINT)"
+
+    def to_signed(u: str) -> str:
+        return (
+            f"CAST(CAST({u} AS HUGEINT) - CASE WHEN {u} >= CAST(9223372036854775808 AS UBIGINT) "
+            f"THEN CAST(18446744073709551616 AS HUGEINT) ELSE 0 END AS BIGINT)"
+        )
+
+    return (
+        f"CASE WHEN {bytes_expr} IS NULL OR {n} = 0 THEN NULL "
+        f"WHEN {n} <= 16 THEN {to_signed(short)} "
+        f"WHEN {long_ok} THEN {to_signed(long_v)} END"
+    )

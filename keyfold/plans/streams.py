@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.plans import sql_common as S
 from keyfold.plans.customers import decoded_changes, utc_date
 from keyfold.session import run_folder
 from keyfold.sinks import keyed_table
@@ -91,3 +92,17 @@ def archive_changes_by_day(spark: SparkSession, tables: str) -> DataFrame:
     work = run_folder(spark, "archive_changes_by_day")
     archive_changes(spark, tables, "change_log.parquet", f"{work}/archive", f"{work}/checkpoints/archive")
     return read_archive(spark, f"{work}/archive")
+
+
+# ------------------------------------------------------------ reference SQL
+
+CHANGE_RATE_WINDOWS_SQL = f"""
+SELECT epoch_ms(w * 300000) AS window_start, epoch_ms(w * 300000 + 300000) AS window_end, op,
+       count(*) AS messages
+FROM (SELECT CAST(floor(source_ts_ms / 300000) AS BIGINT) AS w, op FROM ({S.flat_changes()})
+      WHERE source_ts_ms IS NOT NULL)
+GROUP BY w, op"""
+
+ARCHIVE_SQL = f"""
+SELECT part AS "partition", off AS "offset", {S.utc_arrival_day('ts')} AS arrival_date, {S.REPLICA_SELECT}
+FROM ({S.flat_changes()})"""
