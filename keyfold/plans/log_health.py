@@ -172,17 +172,18 @@ def compacted_log_view(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def quarantine_reason(text_col: str = "text") -> Column:
-    """First reason a wrapped change message cannot be applied, or NULL when it can."""
-    text = F.col(text_col)
-    v = J.variant_of(text)
-    payload = J.member(v, "payload")
+def quarantine_reason(payload_col: str = "payload", valid_col: str = "valid") -> Column:
+    """First reason a wrapped change message cannot be applied, or NULL when it can.
+
+    ``valid_col`` tells whether the value is a JSON object; ``payload_col``
+    holds its ``payload`` member as a VARIANT.
+    """
+    payload = F.col(payload_col)
     ident = J.member(payload, "ID")
     id_value = J.member(ident, "value")
-    id_type = J.json_type(id_value)
     id_text = F.try_variant_get(id_value, "$", "string")
     key_ok = (
-        (id_type == "STRING")
+        (J.json_type(id_value) == "STRING")
         & id_text.rlike(STRICT_BASE64)
         & unsigned_key(F.try_to_binary(id_text, F.lit("base64"))).isNotNull()
     )
@@ -193,8 +194,8 @@ def quarantine_reason(text_col: str = "text") -> Column:
     scale_t = J.json_type(J.member(ident, "scale"))
     field_bad = field_bad | (scale_t.isNotNull() & (scale_t != "VOID") & ~J.is_integer(scale_t))
     return (
-        F.when(text.isNull(), F.lit("tombstone"))
-        .when(v.isNull() | ~J.is_object(v) | ~J.is_object(payload), F.lit("malformed"))
+        F.when(F.col("value").isNull(), F.lit("tombstone"))
+        .when(~F.col(valid_col) | ~J.is_object(payload), F.lit("malformed"))
         .when(~F.coalesce(key_ok, F.lit(False)), F.lit("bad_key"))
         .when(field_bad, F.lit("bad_field"))
     )
@@ -202,17 +203,16 @@ def quarantine_reason(text_col: str = "text") -> Column:
 
 def split_bad_messages(log_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, quarantine)``: messages that can be applied, and the others with a reason."""
-    msgs = distinct_messages(log_df, ("partition", "offset", "key", "value", "topic", "timestamp"))
-    tagged = parse_once(
-        msgs.withColumn("text", value_text("value")),
-        quarantine_reason("text"),
-        ["partition", "offset", "key", "value", "topic", "timestamp", "text"],
-        "reason",
-    )
+    cols = ["partition", "offset", "key", "value", "topic", "timestamp"]
+    msgs = distinct_messages(log_df, cols)
+    doc = parse_once(msgs, J.variant_of(value_text("value")), cols, "_v")
+    doc = doc.select(*cols, J.is_object(F.col("_v")).alias("valid"), J.member(F.col("_v"), "payload").alias("_p"))
+    payload = parse_once(doc, F.col("_p"), [*cols, "valid"], "payload")
+    tagged = parse_once(payload, quarantine_reason(), cols, "reason")
     bad = tagged.filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", F.col("text").alias("raw_value")
+        "partition", "offset", "reason", value_text("value").alias("raw_value")
     )
-    good = tagged.filter(F.col("reason").isNull()).drop("reason", "text")
+    good = tagged.filter(F.col("reason").isNull()).drop("reason")
     return good, bad
 
 

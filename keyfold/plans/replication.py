@@ -237,9 +237,8 @@ def replicate_by_source_time(spark: SparkSession, tables: str) -> DataFrame:
 def merge_log_into_replica(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert the whole change log into the existing ``customer_replica`` table.
 
-    The existing table becomes the base write of a keyed table; the log is
-    upserted over it (log rows always win) and the merged table is written
-    as a compacted table, which is returned.
+    The existing table becomes the base write of a keyed table and the log
+    is upserted over it (log rows always win); the merged table is read back.
     """
     work = run_folder(spark, "merge_log_into_replica")
     target = f"{work}/customers"
@@ -250,8 +249,7 @@ def merge_log_into_replica(spark: SparkSession, tables: str) -> DataFrame:
     keyed_table.upsert_batch(spark, existing, target, 0)
     rows = soft_delete_rows(log_table(spark, tables)).filter(F.col("id_numeric").isNotNull())
     keyed_table.upsert_batch(spark, rows, target, 1)
-    keyed_table.compact(spark, target, f"{work}/customers_merged")
-    return keyed_table.read_keyed_table(spark, f"{work}/customers_merged")
+    return keyed_table.read_keyed_table(spark, target)
 
 
 def _nth_batch(ranges: DataFrame, checkpoint: str, n: int):

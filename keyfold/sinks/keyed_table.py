@@ -159,16 +159,22 @@ def ensure_table(
 
 
 def upsert_batch(
-    spark: SparkSession, batch: DataFrame, path: str, write_seq: int, allow_null_keys: bool = False
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    write_seq: int,
+    allow_null_keys: bool = False,
+    meta: dict | None = None,
 ) -> None:
     """Write one batch into the table at ``path``, as write number ``write_seq``.
 
     ``batch`` holds the table's columns plus its ordering columns; only the
     latest row per key is written.  A NULL key fails the write unless
     ``allow_null_keys`` (for tables where NULL is a key value of its own):
-    filter (and count) such rows before.
+    filter (and count) such rows before.  ``meta`` (as returned by
+    :func:`ensure_table`) saves reading the table description again.
     """
-    meta = table_meta(spark, path)
+    meta = meta or table_meta(spark, path)
     keys, buckets = meta["keys"], meta["buckets"]
     schema = T.StructType.fromJson(json.loads(meta["schema"]))
     order = T.StructType.fromJson(json.loads(meta["order"]))

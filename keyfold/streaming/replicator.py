@@ -63,6 +63,7 @@ class Replicator:
     preview_rows: int = 0
     fail_batches: Sequence[int] = ()
     reports: list[BatchReport] = field(default_factory=list)
+    _meta: dict | None = field(default=None, repr=False)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -85,11 +86,12 @@ class Replicator:
         self.reports.append(report)
 
     def _write(self, spark: SparkSession, batch: DataFrame, batch_id: int, report: BatchReport) -> None:
-        keyed_table.ensure_table(
-            spark, self.target, self.schema, self.keys, self.buckets, self.order, self.identity
-        )
+        if self._meta is None:
+            self._meta = keyed_table.ensure_table(
+                spark, self.target, self.schema, self.keys, self.buckets, self.order, self.identity
+            )
         seen = Observation(f"received_{batch_id}")
-        counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
+        counted = spread(batch).observe(seen, F.count(F.lit(1)).alias("rows"))
         rows = self.prepare(counted)
         null_key = F.lit(False)
         for k in self.keys:
@@ -110,7 +112,7 @@ class Replicator:
             rows.select(*self.schema.fieldNames()).show(self.preview_rows, truncate=False)
         if batch_id in self.fail_batches:
             raise RuntimeError(f"write of batch {batch_id} failed (injected)")
-        keyed_table.upsert_batch(spark, rows, self.target, batch_id + 1)
+        keyed_table.upsert_batch(spark, rows, self.target, batch_id + 1, meta=self._meta)
         received = seen.get
         prepared = out.get
         report.received = int(received.get("rows") or 0)
@@ -124,6 +126,19 @@ class Replicator:
         )
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """Deal a micro-batch over all task slots when its source split it into fewer.
+
+    A micro-batch from a few large files (or few topic partitions) arrives
+    in few partitions; parsing is CPU-bound, so spreading it first pays off.
+    Batches that already have enough partitions are left as they are.
+    """
+    slots = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < slots:
+        return batch.repartition(slots)
+    return batch
+
+
 def run_until_caught_up(
     stream: DataFrame,
     sink: Callable[[DataFrame, int], None],
