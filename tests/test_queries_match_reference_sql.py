@@ -1,0 +1,83 @@
+"""Every job with reference SQL returns exactly what the SQL states, on two table sets."""
+
+import os
+
+import pytest
+
+from keyfold.plans import (
+    batches,
+    full_images,
+    history,
+    inspection,
+    log_health,
+    metrics,
+    reconcile,
+    replication,
+    schemas,
+    streams,
+)
+
+from .reference import duck, duck_result, rows, spark_result
+
+CASES = [
+    (replication.replicate_soft_delete, replication.SOFT_DELETE_REPLICA_SQL),
+    (replication.upsert_whole_log, replication.SOFT_DELETE_REPLICA_SQL),
+    (replication.compact_replica, replication.SOFT_DELETE_REPLICA_SQL),
+    (replication.fail_and_replay, replication.SOFT_DELETE_REPLICA_SQL),
+    (replication.live_customers, replication.LIVE_CUSTOMERS_SQL),
+    (replication.deleted_keys, replication.DELETED_KEYS_SQL),
+    (replication.replicate_hard_delete, replication.HARD_DELETE_REPLICA_SQL),
+    (replication.replicate_by_source_time, replication.SOURCE_TIME_REPLICA_SQL),
+    (replication.replicate_ignore_deletes, replication.IGNORE_DELETES_REPLICA_SQL),
+    (replication.replicate_by_op, replication.BY_OP_REPLICA_SQL),
+    (replication.replica_as_of_batch, replication.REPLICA_AS_OF_SECOND_BATCH_SQL),
+    (replication.continue_on_error, replication.REPLICA_WITHOUT_THIRD_BATCH_SQL),
+    (replication.replicate_guarded, replication.GUARDED_REPLICA_SQL),
+    (replication.merge_log_into_replica, replication.MERGED_REPLICA_SQL),
+    (full_images.replicate_after_images, full_images.AFTER_IMAGE_REPLICA_SQL),
+    (full_images.replicate_all_shards, full_images.ALL_SHARDS_SQL),
+    (full_images.changed_columns_per_update, full_images.CHANGED_COLUMNS_SQL),
+    (full_images.before_after_consistency, full_images.BEFORE_AFTER_CONSISTENCY_SQL),
+    (reconcile.reconcile_replica_with_log, reconcile.RECONCILE_SQL),
+    (inspection.inspect_changes, inspection.INSPECT_CHANGES_SQL),
+    (inspection.decode_key_signed, inspection.DECODED_KEYS_SIGNED_SQL),
+    (inspection.decode_key_scaled, inspection.DECODED_KEYS_SCALED_SQL),
+    (inspection.filter_ops, inspection.FILTER_OPS_SQL),
+    (inspection.filter_not_deleted, inspection.FILTER_NOT_DELETED_SQL),
+    (inspection.source_from_latest, inspection.SOURCE_FROM_LATEST_SQL),
+    (history.key_version_history, history.KEY_VERSION_HISTORY_SQL),
+    (history.reinserted_keys, history.REINSERTED_KEYS_SQL),
+    (history.late_change_report, history.LATE_CHANGE_REPORT_SQL),
+    (history.top_changed_keys, history.TOP_CHANGED_KEYS_SQL),
+    (history.new_customers_daily, history.NEW_CUSTOMERS_DAILY_SQL),
+    (batches.batch_change_summary, batches.BATCH_CHANGE_SUMMARY_SQL),
+    (batches.null_key_counts_by_batch, batches.NULL_KEY_COUNTS_BY_BATCH_SQL),
+    (batches.replica_size_by_batch, batches.REPLICA_SIZE_BY_BATCH_SQL),
+    (batches.batch_preview, batches.BATCH_PREVIEW_SQL),
+    (log_health.duplicate_delivery_report, log_health.DUPLICATE_DELIVERY_REPORT_SQL),
+    (log_health.dedupe_replayed_changes, log_health.DEDUPED_LOG_SQL),
+    (log_health.offset_gap_check, log_health.OFFSET_GAPS_SQL),
+    (log_health.partition_skew_report, log_health.PARTITION_SKEW_SQL),
+    (log_health.key_partition_check, log_health.KEY_PARTITION_CHECK_SQL),
+    (log_health.message_size_profile, log_health.MESSAGE_SIZE_PROFILE_SQL),
+    (log_health.compacted_log_view, log_health.COMPACTED_LOG_SQL),
+    (log_health.quarantine_bad_messages, log_health.QUARANTINE_SQL),
+    (metrics.change_counts_by_day_op, metrics.CHANGE_COUNTS_BY_DAY_OP_SQL),
+    (metrics.replication_lag_daily, metrics.REPLICATION_LAG_DAILY_SQL),
+    (schemas.schema_diff, schemas.SCHEMA_DIFF_SQL),
+    (schemas.create_keyed_table, schemas.CREATED_TABLE_LAYOUT_SQL),
+    (schemas.payload_field_profile, schemas.PAYLOAD_FIELD_PROFILE_SQL),
+    (schemas.schema_drift_report, schemas.SCHEMA_DRIFT_SQL),
+    (streams.change_rate_windows, streams.CHANGE_RATE_WINDOWS_SQL),
+    (streams.archive_changes_by_day, streams.ARCHIVE_SQL),
+]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, table_set, job, sql):
+    tables = os.path.join(data_root, table_set)
+    got_cols, got = spark_result(job(spark, tables))
+    want_cols, want = duck_result(duck(tables), sql)
+    assert [c.lower() for c in got_cols] == [c.lower() for c in want_cols]
+    assert rows(got) == rows(want)
