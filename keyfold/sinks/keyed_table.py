@@ -198,13 +198,10 @@ def _nullable(t: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in t.fields])
 
 
-def read_keyed_table(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
-    """Current rows of a keyed table: the latest row per key over all writes."""
-    meta = table_meta(spark, path)
-    keys = meta["keys"]
+def _stored_schema(meta: dict) -> T.StructType:
     schema = T.StructType.fromJson(json.loads(meta["schema"]))
     order = T.StructType.fromJson(json.loads(meta["order"]))
-    stored = T.StructType(
+    return T.StructType(
         _nullable(schema).fields
         + [
             T.StructField(ORDER_COL, order, True),
@@ -212,15 +209,64 @@ def read_keyed_table(spark: SparkSession, path: str, with_order: bool = False) -
             T.StructField(BUCKET_COL, T.IntegerType(), True),
         ]
     )
+
+
+def _all_rows(spark: SparkSession, path: str, meta: dict) -> DataFrame:
+    """Every stored row: the newest compacted base plus the writes after it."""
+    stored = _stored_schema(meta)
     raw = spark.read.schema(stored).option("basePath", f"{path}/data").parquet(f"{path}/data")
+    base = meta.get("base")
+    if base is None:
+        return raw
+    upto = int(base["upto"])
+    base_schema = T.StructType([f for f in stored.fields if f.name != SEQ_COL])
+    compacted = (
+        spark.read.schema(base_schema)
+        .option("basePath", f"{path}/{base['folder']}")
+        .parquet(f"{path}/{base['folder']}")
+        .withColumn(SEQ_COL, F.lit(upto).cast("bigint"))
+    )
+    return compacted.unionByName(raw.filter(F.col(SEQ_COL) > F.lit(upto)))
+
+
+def read_keyed_table(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
+    """Current rows of a keyed table: the latest row per key over all writes."""
+    meta = table_meta(spark, path)
+    keys = meta["keys"]
+    schema = T.StructType.fromJson(json.loads(meta["schema"]))
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = latest_per_key(raw, keys, [ORDER_COL, SEQ_COL], values + ([ORDER_COL] if with_order else []))
+    latest = latest_per_key(
+        _all_rows(spark, path, meta), keys, [ORDER_COL, SEQ_COL], values + ([ORDER_COL] if with_order else [])
+    )
     cols = [F.col(f.name) for f in schema.fields]
     if with_order:
         cols.append(F.col(ORDER_COL))
     return latest.select(*cols)
 
 
+def compact_in_place(spark: SparkSession, path: str, upto: int) -> dict:
+    """Fold writes up to ``upto`` into a new compacted base of the same table.
+
+    The base is written to ``<table>/base/upto=<n>`` and only then recorded in
+    the table description, so readers switch to it atomically from their point
+    of view; until then they keep using the previous base.  Writes after
+    ``upto`` stay where they are and are applied on top of the base.
+    Returns the new table description.
+    """
+    meta = table_meta(spark, path)
+    schema = T.StructType.fromJson(json.loads(meta["schema"]))
+    rows = _all_rows(spark, path, meta).filter(F.col(SEQ_COL) <= F.lit(int(upto)))
+    values = [f.name for f in schema.fields if f.name not in meta["keys"]]
+    current = latest_per_key(rows, meta["keys"], [ORDER_COL, SEQ_COL], values + [ORDER_COL])
+    folder = f"base/upto={int(upto)}"
+    current.withColumn(BUCKET_COL, bucket_of(meta["keys"], meta["buckets"])).select(
+        *schema.fieldNames(), ORDER_COL, BUCKET_COL
+    ).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(f"{path}/{folder}")
+    meta = dict(meta, base={"folder": folder, "upto": int(upto)})
+    _write_meta(spark, path, meta)
+    return meta
+
+
 def compact(spark: SparkSession, source: str, target: str) -> None:
     """Write the current rows of ``source`` to ``target`` as a single write.
 
@@ -230,7 +276,7 @@ def compact(spark: SparkSession, source: str, target: str) -> None:
     meta = table_meta(spark, source)
     schema = T.StructType.fromJson(json.loads(meta["schema"]))
     current = read_keyed_table(spark, source, with_order=True)
-    _write_meta(spark, target, meta)
+    _write_meta(spark, target, {k: v for k, v in meta.items() if k != "base"})
     read_layout(spark, source).write.mode("overwrite").parquet(f"{target}/_layout")
     out = current.withColumn(BUCKET_COL, bucket_of(meta["keys"], meta["buckets"]))
     out.select(*schema.fieldNames(), ORDER_COL, BUCKET_COL).write.mode("overwrite").partitionBy(

@@ -17,6 +17,10 @@ committed and the same batch id (same offsets) is replayed after a restart;
 because each write replaces its own folder, the replay has no double effect.
 With ``on_error="continue"`` the error is logged, the lost batch id and its
 row count are recorded, and the query goes on.
+
+With ``compact_every=N``, every N-th batch folds the writes so far into a
+new compacted base of the table, so reads of a long-running replica stay
+proportional to its size rather than to its history.
 """
 
 from __future__ import annotations
@@ -62,6 +66,7 @@ class Replicator:
     expected_columns: Sequence[tuple[str, str]] | None = None
     preview_rows: int = 0
     fail_batches: Sequence[int] = ()
+    compact_every: int | None = None
     reports: list[BatchReport] = field(default_factory=list)
     _meta: dict | None = field(default=None, repr=False)
 
@@ -113,6 +118,8 @@ class Replicator:
         if batch_id in self.fail_batches:
             raise RuntimeError(f"write of batch {batch_id} failed (injected)")
         keyed_table.upsert_batch(spark, rows, self.target, batch_id + 1, meta=self._meta)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self._meta = keyed_table.compact_in_place(spark, self.target, batch_id + 1)
         received = seen.get
         prepared = out.get
         report.received = int(received.get("rows") or 0)

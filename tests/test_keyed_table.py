@@ -87,3 +87,20 @@ def test_created_table_is_empty_keyed_and_bucketed(spark, scratch):
     buckets = spark.read.parquet(f"{path}/data").select("bucket").distinct().count()
     assert buckets == 3
     assert spark.read.parquet(f"{path}/data").filter(F.col("bucket") >= 3).count() == 0
+
+
+def test_compaction_in_place_keeps_reads_and_later_writes(spark, scratch):
+    path = f"{scratch}/t"
+    K.create_keyed_table(spark, path, SCHEMA, ["id"], 3)
+    K.upsert_batch(spark, _batch(spark, [(1, "a", 0, 0), (2, "b", 1, 0)]), path, 1)
+    K.upsert_batch(spark, _batch(spark, [(1, "a2", 2, 0)]), path, 2)
+    before = _current(spark, path)
+    K.compact_in_place(spark, path, 2)
+    assert _current(spark, path) == before
+    K.upsert_batch(spark, _batch(spark, [(2, "b2", 3, 0), (3, "c", 4, 0)]), path, 3)
+    K.compact_in_place(spark, path, 3)
+    K.upsert_batch(spark, _batch(spark, [(3, "c2", 5, 0)]), path, 4)
+    assert _current(spark, path) == [(1, "a2"), (2, "b2"), (3, "c2")]
+    # a replayed write after a compaction is still idempotent
+    K.upsert_batch(spark, _batch(spark, [(3, "c2", 5, 0)]), path, 4)
+    assert _current(spark, path) == [(1, "a2"), (2, "b2"), (3, "c2")]

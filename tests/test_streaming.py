@@ -147,3 +147,13 @@ def test_batch_cuts_do_not_change_the_table(spark, log_dir):
         results.append(sorted(tuple(r) for r in keyed_table.read_keyed_table(spark, target).collect()))
     assert results[0] == results[1] == results[2]
     assert len(results[0]) == 4
+
+
+def test_periodic_compaction_gives_the_same_table(spark, log_dir):
+    target, ck = f"{log_dir}/t", f"{log_dir}/ck"
+    for i in range(5):
+        _write_file(spark, log_dir, f"f{i}", [(i * 2, i % 3, f"n{i}", "u", "false"), (i * 2 + 1, 9, f"m{i}", "u", "false")])
+    sink = _sink(target, ck, compact_every=2)
+    run_until_caught_up(stream_log(spark, f"{log_dir}/log", max_files_per_trigger=1), sink, ck)
+    assert keyed_table.table_meta(spark, target)["base"]["upto"] == 4
+    assert _table(spark, target) == {0: "n3", 1: "n4", 2: "n2", 9: "m4"}
