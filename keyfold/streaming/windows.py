@@ -91,8 +91,15 @@ def change_counts_by_window(
 def watermarked_change_counts(
     stream: DataFrame, output: str, checkpoint: str, width: str = "5 minutes", delay: str = "1 hour"
 ):
-    """Append closed (window, op) counts to Parquet at ``output``; later messages are dropped."""
-    events = _events(stream).withWatermark("event_time", delay)
+    """Append closed (window, op) counts to Parquet at ``output``; later messages are dropped.
+
+    One event-time watermark bounds both the window state and the
+    de-duplication of repeated copies of a message, which share their
+    source time.
+    """
+    events = (
+        _events(stream).withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    )
     counts = window_counts(events, width)
     query = (
         counts.writeStream.outputMode("append")
