@@ -46,20 +46,23 @@ def key_version_history(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def reinserted_keys(spark: SparkSession, tables: str) -> DataFrame:
-    """Keys deleted and later inserted again: delete count and re-insert count."""
-    changes = keyed_changes(spark, tables).select("id_numeric", "partition", "offset", "__op")
-    pos = F.struct("offset", "partition")
-    per_key = changes.groupBy("id_numeric").agg(
+def reinserted_keys(spark: SparkSession, tables: str, segment_width: int | None = None) -> DataFrame:
+    """Keys deleted and later inserted again: delete count and re-insert count.
+
+    Whether a delete precedes each insert is a running maximum per key in
+    arrival order, computed with the segmented scan, so a busy key is
+    spread over many tasks; the counts are then plain aggregations.
+    """
+    changes = keyed_changes(spark, tables).select(
+        "id_numeric", "partition", "offset", "__op", F.when(F.col("__op") == "d", 1).alias("_is_delete")
+    )
+    opts = {"segment_width": segment_width} if segment_width else {}
+    scanned = prior_max(changes, ["id_numeric"], LOG_ORDER, "_is_delete", "_delete_before", **opts)
+    counts = scanned.groupBy("id_numeric").agg(
         F.count_if(F.col("__op") == "d").alias("deletes"),
-        F.min(F.when(F.col("__op") == "d", pos)).alias("_first_delete"),
-    ).filter(F.col("deletes") > 0)
-    inserts = changes.filter(F.col("__op") == "c").select("id_numeric", pos.alias("_pos"))
-    after = inserts.join(per_key, "id_numeric").filter(F.col("_pos") > F.col("_first_delete"))
-    counted = after.groupBy("id_numeric").agg(F.count(F.lit(1)).alias("reinserts"))
-    return counted.join(per_key.select("id_numeric", "deletes"), "id_numeric").select(
-        "id_numeric", "deletes", "reinserts"
+        F.count_if((F.col("__op") == "c") & (F.col("_delete_before") == 1)).alias("reinserts"),
     )
+    return counts.filter(F.col("reinserts") >= 1)
 
 
 def late_change_report(spark: SparkSession, tables: str, segment_width: int | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from keyfold.plans import sql_common as S
 from keyfold.plans.customers import (
     BUSINESS,
     POSITION,
+    decoded_changes,
     distinct_changes,
     distinct_messages,
     log_table,
@@ -46,8 +47,20 @@ def display_columns(parsed: DataFrame) -> DataFrame:
     )
 
 
-def inspect_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Every distinct change message with its key decoded, unparseable ones included."""
+def inspect_changes(spark: SparkSession, tables: str, rows: int = 20) -> DataFrame:
+    """Every distinct change message with its key decoded, unparseable ones included.
+
+    The change stream is first printed micro-batch by micro-batch (up to
+    ``rows`` rows each, columns untruncated) in append mode; the distinct
+    messages are then returned.
+    """
+    from keyfold.sources.logs import stream_log
+    from keyfold.streaming.console import print_changes
+
+    stream = display_columns(decoded_changes(stream_log(spark, tables, "change_log.parquet")))
+    query = print_changes(stream, rows=rows)
+    query.processAllAvailable()
+    query.stop()
     return display_columns(distinct_changes(spark, tables))
 
 
@@ -98,7 +111,7 @@ def parse_after_image(spark: SparkSession, tables: str) -> DataFrame:
 
 def project_display(spark: SparkSession, tables: str) -> DataFrame:
     """The eight display columns of each change (key, business columns, op, deleted flag)."""
-    return inspect_changes(spark, tables).drop(*POSITION)
+    return display_columns(distinct_changes(spark, tables)).drop(*POSITION)
 
 
 def project_sink_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -179,51 +192,3 @@ def table_scan(spark: SparkSession, tables: str) -> DataFrame:
     )
     keyed_table.upsert_batch(spark, existing, path, 0)
     return keyed_table.read_keyed_table(spark, path)
-
-
-def console_sink(spark: SparkSession, tables: str, rows: int = 20) -> DataFrame:
-    """Print the decoded change stream batch by batch (untruncated), then return the rows."""
-    from keyfold.plans.customers import decoded_changes
-    from keyfold.sources.logs import stream_log
-    from keyfold.streaming.console import print_changes
-
-    stream = display_columns(decoded_changes(stream_log(spark, tables, "change_log.parquet")))
-    query = print_changes(stream, rows=rows)
-    query.processAllAvailable()
-    query.stop()
-    return inspect_changes(spark, tables)
-
-
-# ------------------------------------------------------------ reference SQL
-
-INSPECT_CHANGES_SQL = f"""
-SELECT part AS "partition", off AS "offset", id_numeric AS "ID_numeric", first_name AS "FIRST_NAME",
-       last_name AS "LAST_NAME", email AS "EMAIL", phone AS "PHONE", created_at AS "CREATED_AT",
-       op AS "__op", deleted AS "__deleted"
-FROM ({S.flat_changes()})"""
-
-DECODED_KEYS_SIGNED_SQL = f"""
-SELECT part AS "partition", off AS "offset", hex(id_bytes) AS key_hex,
-       {S.signed_key('id_bytes')} AS key_signed, id_numeric AS key_unsigned
-FROM ({S.flat_changes()})"""
-
-DECODED_KEYS_SCALED_SQL = f"""
-SELECT part AS "partition", off AS "offset", id_scale AS key_scale,
-       CASE WHEN id_numeric IS NOT NULL AND id_scale IS NOT NULL THEN
-         TRY_CAST(CAST(id_numeric AS VARCHAR) || 'E' || CAST(-id_scale AS VARCHAR) AS DECIMAL(38, 10)) END
-         AS key_scaled
-FROM ({S.flat_changes()})"""
-
-FILTER_OPS_SQL = f"""
-SELECT {S.REPLICA_SELECT}, part AS "partition", off AS "offset"
-FROM ({S.flat_changes()}) WHERE op IN ('c', 'u', 'r')"""
-
-FILTER_NOT_DELETED_SQL = f"""
-SELECT {S.REPLICA_SELECT}, part AS "partition", off AS "offset"
-FROM ({S.flat_changes()}) WHERE deleted <> 'true'"""
-
-SOURCE_FROM_LATEST_SQL = """
-SELECT DISTINCT topic, "partition", "offset" FROM change_log c
-WHERE "offset" >= coalesce((SELECT min(start_offset) FROM offset_ranges r
-                            WHERE r.checkpoint = 'replica_ignore_deletes' AND r.topic = c.topic
-                              AND r."partition" = c."partition"), 0)"""

@@ -220,12 +220,18 @@ def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine change messages that cannot be applied, with the first reason that applies.
 
     The quarantine is written as a table (and returned); the good messages
-    are what replication should consume.
+    are upserted into a soft-delete keyed table next to it.
     """
+    from keyfold.plans.replication import REPLICA_SCHEMA, soft_delete_rows
+    from keyfold.sinks import keyed_table
+
     good, bad = split_bad_messages(log_table(spark, tables, spread=False))
-    out = f"{run_folder(spark, 'quarantine_bad_messages')}/quarantine"
-    bad.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    work = run_folder(spark, "quarantine_bad_messages")
+    bad.write.mode("overwrite").parquet(f"{work}/quarantine")
+    replica = f"{work}/customers"
+    keyed_table.create_keyed_table(spark, replica, REPLICA_SCHEMA, ["id_numeric"], 3, write_empty=False)
+    keyed_table.upsert_batch(spark, soft_delete_rows(good), replica, 1)
+    return spark.read.parquet(f"{work}/quarantine")
 
 
 # ------------------------------------------------------------ reference SQL

@@ -88,6 +88,7 @@ def create_keyed_table(
     buckets: int,
     order: T.StructType = LOG_ORDER,
     identity: str | None = None,
+    write_empty: bool = True,
 ) -> None:
     """Create, or replace, an empty keyed table with a non-null key.
 
@@ -112,6 +113,8 @@ def create_keyed_table(
     }
     _write_meta(spark, path, meta)
     layout_frame(spark, schema, keys, buckets).coalesce(1).write.mode("overwrite").parquet(f"{path}/_layout")
+    if not write_empty:
+        return
     empty = (
         spark.createDataFrame([], schema)
         .withColumn(ORDER_COL, F.lit(None).cast(order))
@@ -149,7 +152,7 @@ def ensure_table(
     """Open a table, creating it on first use; refuse a writer of another identity."""
     meta = _read_meta(spark, path)
     if meta is None:
-        create_keyed_table(spark, path, schema, keys, buckets, order, identity)
+        create_keyed_table(spark, path, schema, keys, buckets, order, identity, write_empty=False)
         return table_meta(spark, path)
     if identity is not None and meta.get("identity") not in (None, identity):
         raise TableIdentityError(

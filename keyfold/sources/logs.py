@@ -9,6 +9,7 @@ columns, so both work unchanged.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,13 +33,13 @@ def read_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """Batch read of a Parquet log export.
 
     Parsing JSON dominates the cost of every job, and a Parquet row group is
-    read by one task.  When the export has fewer files than the cluster has
+    read by one task.  When the scan has fewer splits than the cluster has
     task slots, ``spread`` deals its rows round-robin over all slots so the
-    parse runs in parallel; a large export (many files) is read as it is.
+    parse runs in parallel; a large export (many splits) is read as it is.
     """
     df = spark.read.schema(LOG_SCHEMA).parquet(path)
     slots = spark.sparkContext.defaultParallelism
-    if spread and len(df.inputFiles()) < slots:
+    if spread and df.rdd.getNumPartitions() < slots:
         df = df.repartition(slots)
     return df
 
@@ -111,3 +112,18 @@ def from_offsets(df: DataFrame, starts: DataFrame) -> DataFrame:
     return joined.filter(
         F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     ).drop("start_offset")
+
+
+def saved_start_offsets(spark: SparkSession, log: DataFrame, store: str) -> DataFrame:
+    """Start offsets saved at a query's first start ("latest" for file sources).
+
+    On the first call the next offset of every ``(topic, partition)`` of
+    ``log`` is written to ``store``; later calls read them back, so a restart
+    keeps the original starting point instead of skipping what arrived while
+    the query was stopped.
+    """
+    try:
+        return spark.read.parquet(store)
+    except AnalysisException:
+        end_offsets(log).write.mode("errorifexists").parquet(store)
+        return spark.read.parquet(store)

@@ -157,3 +157,27 @@ def test_periodic_compaction_gives_the_same_table(spark, log_dir):
     run_until_caught_up(stream_log(spark, f"{log_dir}/log", max_files_per_trigger=1), sink, ck)
     assert keyed_table.table_meta(spark, target)["base"]["upto"] == 4
     assert _table(spark, target) == {0: "n3", 1: "n4", 2: "n2", 9: "m4"}
+
+
+def test_command_line_replication_resumes(spark, log_dir):
+    from keyfold import cli
+
+    target, ck = f"{log_dir}/t", f"{log_dir}/ck"
+    _write_file(spark, log_dir, "a", [(0, 1, "a1", "c", "false")])
+    args = ["replicate", "--source", f"{log_dir}/log", "--target", target, "--checkpoint", ck]
+    assert cli.main(args) == 0
+    _write_file(spark, log_dir, "b", [(1, 1, "a2", "u", "false"), (2, 2, "b1", "c", "false")])
+    assert cli.main(args) == 0
+    assert _table(spark, target) == {1: "a2", 2: "b1"}
+
+
+def test_starting_at_latest_skips_what_was_there_first(spark, log_dir):
+    from keyfold import cli
+
+    target, ck = f"{log_dir}/t", f"{log_dir}/ck"
+    _write_file(spark, log_dir, "a", [(0, 1, "old", "c", "false")])
+    args = ["replicate", "--source", f"{log_dir}/log", "--target", target, "--checkpoint", ck, "--starting", "latest"]
+    assert cli.main(args) == 0
+    _write_file(spark, log_dir, "b", [(1, 2, "new", "c", "false")])
+    assert cli.main(args) == 0
+    assert _table(spark, target) == {2: "new"}
