@@ -217,7 +217,10 @@ def _stored_schema(meta: dict) -> T.StructType:
 def _all_rows(spark: SparkSession, path: str, meta: dict) -> DataFrame:
     """Every stored row: the newest compacted base plus the writes after it."""
     stored = _stored_schema(meta)
-    raw = spark.read.schema(stored).option("basePath", f"{path}/data").parquet(f"{path}/data")
+    try:
+        raw = spark.read.schema(stored).option("basePath", f"{path}/data").parquet(f"{path}/data")
+    except AnalysisException:  # nothing written yet
+        raw = spark.createDataFrame([], stored)
     base = meta.get("base")
     if base is None:
         return raw
