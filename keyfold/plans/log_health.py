@@ -6,6 +6,7 @@ repeat identical rows at the same position.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,11 +227,16 @@ def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
     from keyfold.sinks import keyed_table
 
     good, bad = split_bad_messages(log_table(spark, tables, spread=False))
-    work = run_folder(spark, "quarantine_bad_messages")
-    bad.write.mode("overwrite").parquet(f"{work}/quarantine")
-    replica = f"{work}/customers"
-    keyed_table.create_keyed_table(spark, replica, REPLICA_SCHEMA, ["id_numeric"], 3, write_empty=False)
-    keyed_table.upsert_batch(spark, soft_delete_rows(good), replica, 1)
+    # both outputs come from one tagging pass, kept for the two writes only
+    good = good.select("partition", "offset", "value").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        work = run_folder(spark, "quarantine_bad_messages")
+        bad.write.mode("overwrite").parquet(f"{work}/quarantine")
+        replica = f"{work}/customers"
+        keyed_table.create_keyed_table(spark, replica, REPLICA_SCHEMA, ["id_numeric"], 3, write_empty=False)
+        keyed_table.upsert_batch(spark, soft_delete_rows(good), replica, 1)
+    finally:
+        good.unpersist()
     return spark.read.parquet(f"{work}/quarantine")
 
 

@@ -72,9 +72,3 @@ def assign_batches(
     return m.join(r, cond, "inner").drop(
         "_bucket", "_r_topic", "_r_partition", "start_offset", "end_offset"
     )
-
-
-def nth_batch_id(ranges: DataFrame, checkpoint: str, n: int) -> DataFrame:
-    """One-row frame holding the ``n``-th smallest batch id (1-based)."""
-    ids = batch_ids(ranges, checkpoint)
-    return ids.orderBy("batch_id").limit(n).orderBy(F.desc("batch_id")).limit(1)
