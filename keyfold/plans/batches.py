@@ -30,9 +30,16 @@ def batch_messages(spark: SparkSession, tables: str, checkpoint: str = FLAGSHIP,
     return assign_batches(msgs, ranges, checkpoint)
 
 
-def batch_changes(spark: SparkSession, tables: str, checkpoint: str = FLAGSHIP) -> DataFrame:
-    """Parsed, key-decoded messages of a checkpoint's batches."""
-    return decoded_changes(batch_messages(spark, tables, checkpoint), keep=("batch_id", *LOG_ORDER))
+def batch_changes(
+    spark: SparkSession, tables: str, checkpoint: str = FLAGSHIP, columns=("id_numeric", "__deleted")
+) -> DataFrame:
+    """Parsed, key-decoded messages of a checkpoint's batches (only ``columns`` kept)."""
+    ranges = table(spark, tables, "offset_ranges")
+    log_df = log_table(spark, tables).select("topic", "partition", "offset", "value")
+    parsed = decoded_changes(log_df, keep=("topic", "partition", "offset")).select(
+        "topic", "partition", "offset", *columns
+    )
+    return assign_batches(parsed.dropDuplicates(["topic", "partition", "offset"]), ranges, checkpoint)
 
 
 def all_batches(spark: SparkSession, tables: str, checkpoint: str = FLAGSHIP) -> DataFrame:
@@ -41,14 +48,14 @@ def all_batches(spark: SparkSession, tables: str, checkpoint: str = FLAGSHIP) ->
 
 def null_key_counts_by_batch(spark: SparkSession, tables: str, checkpoint: str = FLAGSHIP) -> DataFrame:
     """Per batch: messages, tombstones and messages whose key is NULL (dropped before the upsert)."""
-    msgs = batch_changes(spark, tables, checkpoint)
-    tomb = batch_messages(spark, tables, checkpoint).select(
-        "batch_id", "partition", "offset", F.col("value").isNull().alias("_tomb")
+    ranges = table(spark, tables, "offset_ranges")
+    log_df = log_table(spark, tables).select("topic", "partition", "offset", "value")
+    parsed = decoded_changes(log_df, keep=("topic", "partition", "offset", "value")).select(
+        "topic", "partition", "offset", "id_numeric", F.col("value").isNull().alias("_tomb")
     )
+    msgs = assign_batches(parsed.dropDuplicates(["topic", "partition", "offset"]), ranges, checkpoint)
     counted = (
-        msgs.select("batch_id", "partition", "offset", "id_numeric")
-        .join(tomb, ["batch_id", "partition", "offset"])
-        .groupBy("batch_id")
+        msgs.groupBy("batch_id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if("_tomb").alias("tombstones"),

@@ -66,12 +66,26 @@ def distinct_messages(log: DataFrame, columns=("partition", "offset", "value"))
     return log.select(*cols).dropDuplicates(["partition", "offset"])
 
 
-def distinct_changes(spark: SparkSession, tables: str, name: str = "change_log", envelope: str = "wrapped",
-                     extra=()) -> DataFrame:
-    """Distinct messages of a log, parsed, with ``id_numeric`` decoded."""
-    log = log_table(spark, tables, name, spread=False)
-    return decoded_changes(distinct_messages(log, ("partition", "offset", "value", *extra)), envelope,
-                           keep=("partition", "offset", *extra))
+def distinct_changes(
+    spark: SparkSession,
+    tables: str,
+    name: str = "change_log",
+    envelope: str = "wrapped",
+    extra=(),
+    columns=None,
+) -> DataFrame:
+    """Parsed, key-decoded messages of a log, one row per ``(partition, offset)``.
+
+    Messages are parsed where they are read, and only ``columns`` (default:
+    all parsed fields) travel through the de-duplication shuffle, which is
+    far narrower than the raw JSON.
+    """
+    log = log_table(spark, tables, name)
+    parsed = decoded_changes(log.select("partition", "offset", "value", *extra), envelope,
+                             keep=("partition", "offset", *extra))
+    if columns is not None:
+        parsed = parsed.select("partition", "offset", *dict.fromkeys([*extra, *columns]))
+    return parsed.dropDuplicates(["partition", "offset"])
 
 
 def utc_date_of_ms(ms: str | Column) -> Column:

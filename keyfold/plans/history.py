@@ -17,9 +17,10 @@ from keyfold.plans.customers import BUSINESS, LOG_ORDER, distinct_changes, utc_d
 from keyfold.session import run_folder
 
 
-def keyed_changes(spark: SparkSession, tables: str, extra=()) -> DataFrame:
-    """Distinct change messages with a non-NULL decoded key."""
-    return distinct_changes(spark, tables, extra=extra).filter(F.col("id_numeric").isNotNull())
+def keyed_changes(spark: SparkSession, tables: str, extra=(), columns=None) -> DataFrame:
+    """Distinct change messages with a non-NULL decoded key (only ``columns`` kept, if given)."""
+    cols = None if columns is None else ["id_numeric", *columns]
+    return distinct_changes(spark, tables, extra=extra, columns=cols).filter(F.col("id_numeric").isNotNull())
 
 
 def version_history(changes: DataFrame, segment_width: int | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def reinserted_keys(spark: SparkSession, tables: str, segment_width: int | None
     arrival order, computed with the segmented scan, so a busy key is
     spread over many tasks; the counts are then plain aggregations.
     """
-    changes = keyed_changes(spark, tables).select(
+    changes = keyed_changes(spark, tables, columns=["__op"]).select(
         "id_numeric", "partition", "offset", "__op", F.when(F.col("__op") == "d", 1).alias("_is_delete")
     )
     opts = {"segment_width": segment_width} if segment_width else {}
@@ -67,7 +68,7 @@ def reinserted_keys(spark: SparkSession, tables: str, segment_width: int | None
 
 def late_change_report(spark: SparkSession, tables: str, segment_width: int | None = None) -> DataFrame:
     """Messages that arrived after a newer change of the same key, with how late they are."""
-    changes = keyed_changes(spark, tables).filter(F.col("__source_ts_ms").isNotNull())
+    changes = keyed_changes(spark, tables, columns=["__source_ts_ms"]).filter(F.col("__source_ts_ms").isNotNull())
     changes = changes.select("id_numeric", "partition", "offset", F.col("__source_ts_ms").alias("source_ts_ms"))
     opts = {"segment_width": segment_width} if segment_width else {}
     with_prior = prior_max(changes, ["id_numeric", "partition"], ["offset"], "source_ts_ms", "prior_max_ts_ms", **opts)
@@ -84,7 +85,7 @@ def late_change_report(spark: SparkSession, tables: str, segment_width: int | No
 
 def top_changed_keys(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` keys with the most change messages and their share of keyed messages."""
-    counts = keyed_changes(spark, tables).groupBy("id_numeric").agg(F.count(F.lit(1)).alias("messages"))
+    counts = keyed_changes(spark, tables, columns=[]).groupBy("id_numeric").agg(F.count(F.lit(1)).alias("messages"))
     total = counts.agg(F.sum("messages")).scalar()
     top = counts.orderBy(F.desc("messages"), F.asc("id_numeric")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("messages"), F.asc("id_numeric")))
@@ -95,7 +96,7 @@ def top_changed_keys(spark: SparkSession, tables: str, k: int = 10) -> DataFrame
 
 def new_customers_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Keys first seen per arrival day, split into snapshot and newly created."""
-    changes = keyed_changes(spark, tables, extra=("timestamp",)).select(
+    changes = keyed_changes(spark, tables, extra=("timestamp",), columns=["__op"]).select(
         "id_numeric", "partition", "offset", "timestamp", "__op"
     )
     first = first_per_key(changes, ["id_numeric"], ["offset", "partition"], ["timestamp", "__op"])

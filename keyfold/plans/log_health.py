@@ -39,10 +39,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def keyed_messages(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Distinct messages of a log with the decoded key of their row image."""
-    msgs = distinct_messages(log_table(spark, tables, name, spread=False))
+    log = log_table(spark, tables, name).select("partition", "offset", "value")
     if name == "after_log":
-        return full_changes(msgs).select("partition", "offset", "id_numeric")
-    return decoded_changes(msgs, ENVELOPES[name]).select("partition", "offset", "id_numeric")
+        keyed = full_changes(log)
+    else:
+        keyed = decoded_changes(log, ENVELOPES[name])
+    return keyed.select("partition", "offset", "id_numeric").dropDuplicates(["partition", "offset"])
 
 
 def duplicate_delivery_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ from keyfold.plans.customers import distinct_changes, utc_date, utc_date_of_ms
 
 def change_counts_by_day_op(spark: SparkSession, tables: str) -> DataFrame:
     """Daily change volume per operation, by source commit day (NULLs grouped)."""
-    changes = distinct_changes(spark, tables)
+    changes = distinct_changes(spark, tables, columns=["__source_ts_ms", "__op"])
     return changes.groupBy(utc_date_of_ms("__source_ts_ms").alias("day"), F.col("__op").alias("op")).agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -19,7 +19,7 @@ def change_counts_by_day_op(spark: SparkSession, tables: str) -> DataFrame:
 
 def lags(spark: SparkSession, tables: str) -> DataFrame:
     """Per message with both times: its UTC arrival date and ``lag_ms`` (arrival minus source)."""
-    changes = distinct_changes(spark, tables, extra=("timestamp",))
+    changes = distinct_changes(spark, tables, extra=("timestamp",), columns=["__source_ts_ms"])
     lag = F.unix_millis("timestamp") - F.col("__source_ts_ms")
     return changes.select(utc_date("timestamp").alias("arrival_date"), lag.alias("lag_ms")).filter(
         F.col("lag_ms").isNotNull()
@@ -52,7 +52,9 @@ def replication_lag_quantiles(spark: SparkSession, tables: str, accuracy: int =
 
 def approx_distinct_keys_daily(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct changed keys per arrival day (HyperLogLog++, relative error ``rsd``)."""
-    changes = distinct_changes(spark, tables, extra=("timestamp",)).filter(F.col("id_numeric").isNotNull())
+    changes = distinct_changes(spark, tables, extra=("timestamp",), columns=["id_numeric"]).filter(
+        F.col("id_numeric").isNotNull()
+    )
     return changes.groupBy(utc_date("timestamp").alias("arrival_date")).agg(
         F.approx_count_distinct("id_numeric", rsd).cast("double").alias("distinct_keys")
     )
