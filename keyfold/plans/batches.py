@@ -220,3 +220,27 @@ FROM ({_IDS}) i"""
 BATCH_PREVIEW_SQL = f"""
 SELECT i.batch_id, coalesce(c.n, 0) AS rows_in_batch, CAST(least(20, coalesce(c.n, 0)) AS INTEGER) AS rows_shown
 FROM ({_IDS}) i LEFT JOIN (SELECT batch_id, count(*) AS n FROM ({_TAGGED}) GROUP BY batch_id) c USING (batch_id)"""
+
+BATCH_ROW_COUNTS_SQL = f"""
+SELECT i.batch_id, coalesce(c.rows_received, 0) AS rows_received, coalesce(c.rows_to_write, 0) AS rows_to_write
+FROM (SELECT DISTINCT batch_id FROM offset_ranges WHERE checkpoint = 'replica_ignore_deletes') i
+LEFT JOIN (
+  SELECT r.batch_id, count(*) AS rows_received,
+         count(*) FILTER (WHERE c.deleted <> 'true' AND c.id_numeric IS NOT NULL) AS rows_to_write
+  FROM change_log l
+  JOIN offset_ranges r ON r.checkpoint = 'replica_ignore_deletes' AND r."partition" = l."partition"
+   AND l."offset" >= r.start_offset AND l."offset" < r.end_offset
+  JOIN ({S.flat_changes()}) c ON c.part = l."partition" AND c.off = l."offset"
+  GROUP BY r.batch_id) c USING (batch_id)"""
+
+SKIPPED_EMPTY_BATCHES_SQL = f"""
+SELECT i.batch_id, CASE WHEN coalesce(c.received, 0) = 0 THEN 'empty' ELSE 'written' END AS status,
+       coalesce(c.received, 0) AS rows_received, coalesce(c.written, 0) AS rows_written
+FROM ({_IDS}) i
+LEFT JOIN (
+  SELECT r.batch_id, count(*) AS received, count(*) FILTER (WHERE c.id_numeric IS NOT NULL) AS written
+  FROM change_log l
+  JOIN offset_ranges r ON r.checkpoint = 'replica_soft_delete' AND r."partition" = l."partition"
+   AND l."offset" >= r.start_offset AND l."offset" < r.end_offset
+  JOIN ({S.flat_changes()}) c ON c.part = l."partition" AND c.off = l."offset"
+  GROUP BY r.batch_id) c USING (batch_id)"""

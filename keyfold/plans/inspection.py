@@ -227,3 +227,39 @@ SELECT DISTINCT topic, "partition", "offset" FROM change_log c
 WHERE "offset" >= coalesce((SELECT min(start_offset) FROM offset_ranges r
                             WHERE r.checkpoint = 'replica_ignore_deletes' AND r.topic = c.topic
                               AND r."partition" = c."partition"), 0)"""
+
+SOURCE_FROM_EARLIEST_SQL = 'SELECT DISTINCT topic, "partition", "offset" FROM change_log'
+
+VALUE_TEXT_SQL = """
+SELECT "partition", "offset", decode("value") AS json_str
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM change_log)"""
+
+PROJECT_DISPLAY_SQL = f"""
+SELECT id_numeric AS "ID_numeric", first_name AS "FIRST_NAME", last_name AS "LAST_NAME", email AS "EMAIL",
+       phone AS "PHONE", created_at AS "CREATED_AT", op AS "__op", deleted AS "__deleted"
+FROM ({S.flat_changes()})"""
+
+PROJECT_SINK_COLUMNS_SQL = f"""
+SELECT {S.REPLICA_SELECT}, part AS "partition", off AS "offset" FROM ({S.flat_changes()})"""
+
+PROJECT_BUSINESS_COLUMNS_SQL = f"""
+SELECT part AS "partition", off AS "offset", id_numeric AS "ID", first_name AS "FIRST_NAME",
+       last_name AS "LAST_NAME", email AS "EMAIL", phone AS "PHONE", created_at AS "CREATED_AT"
+FROM ({S.flat_changes()})"""
+
+DECODE_KEY_BINARY_SQL = f"""
+SELECT part AS "partition", off AS "offset", hex(id_bytes) AS key_hex, id_numeric FROM ({S.flat_changes()})"""
+
+DECODE_KEY_SQL_FUNCTION_SQL = f"""
+SELECT part AS "partition", off AS "offset", hex(id_bytes) AS key_hex,
+       CASE WHEN octet_length(id_bytes) = 0 THEN NULL ELSE id_numeric END AS "ID"
+FROM ({S.flat_changes()})"""
+
+DECODE_KEY_BASE64_SQL = f"""
+SELECT part AS "partition", off AS "offset", key_base64,
+       CASE WHEN regexp_matches(key_base64, '{S.STRICT_BASE64}') THEN {S.unsigned_key('from_base64(key_base64)')} END
+         AS id_numeric
+FROM (SELECT part, off,
+             CASE WHEN json_type(v, '$.payload.ID.value') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+                  THEN json_extract_string(v, '$.payload.ID.value') END AS key_base64
+      FROM ({S.distinct_docs('change_log')}))"""

@@ -467,3 +467,5 @@ WITH log_rows AS (SELECT {S.REPLICA_SELECT} FROM ({S.latest_by_key(S.flat_change
 SELECT * FROM log_rows
 UNION ALL
 SELECT * FROM customer_replica r WHERE r.id_numeric NOT IN (SELECT id_numeric FROM log_rows)"""
+
+EXISTING_TABLE_SQL = "SELECT * FROM customer_replica"

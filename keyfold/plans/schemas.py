@@ -294,3 +294,18 @@ FROM (SELECT DISTINCT part, off, unnest(json_keys(v, '{image}')) AS field_name,
 GROUP BY field_name"""
     for name, (image, time) in _DRIFT.items()
 )
+
+SAMPLE_MESSAGES_SQL = """
+SELECT "partition", "offset", decode("value") AS json_str
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM change_log)
+ORDER BY "offset", "partition" LIMIT 100"""
+
+SCHEMA_GUARD_SQL = """
+WITH batch(column_name, data_type) AS (VALUES
+  ('id_numeric', 'bigint'), ('first_name', 'string'), ('last_name', 'string'), ('email', 'string'),
+  ('phone', 'string'), ('created_at', 'bigint'), ('__op', 'string'), ('__table', 'string'),
+  ('__source_ts_ms', 'bigint'), ('__deleted', 'string')),
+target AS (SELECT DISTINCT column_name, data_type FROM target_schemas WHERE table_name = 'crm.customers_ddl')
+SELECT 'batch_only' AS side, * FROM (SELECT * FROM batch EXCEPT SELECT * FROM target)
+UNION ALL
+SELECT 'target_only' AS side, * FROM (SELECT * FROM target EXCEPT SELECT * FROM batch)"""

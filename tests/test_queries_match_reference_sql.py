@@ -70,6 +70,19 @@ CASES = [
     (schemas.schema_drift_report, schemas.SCHEMA_DRIFT_SQL),
     (streams.change_rate_windows, streams.CHANGE_RATE_WINDOWS_SQL),
     (streams.archive_changes_by_day, streams.ARCHIVE_SQL),
+    (inspection.source_from_earliest, inspection.SOURCE_FROM_EARLIEST_SQL),
+    (inspection.value_to_text, inspection.VALUE_TEXT_SQL),
+    (schemas.sample_messages, schemas.SAMPLE_MESSAGES_SQL),
+    (inspection.project_display, inspection.PROJECT_DISPLAY_SQL),
+    (inspection.project_sink_columns, inspection.PROJECT_SINK_COLUMNS_SQL),
+    (inspection.project_business_columns, inspection.PROJECT_BUSINESS_COLUMNS_SQL),
+    (inspection.decode_key_binary, inspection.DECODE_KEY_BINARY_SQL),
+    (inspection.decode_key_sql, inspection.DECODE_KEY_SQL_FUNCTION_SQL),
+    (inspection.decode_key_base64, inspection.DECODE_KEY_BASE64_SQL),
+    (schemas.schema_guard, schemas.SCHEMA_GUARD_SQL),
+    (batches.batch_row_counts, batches.BATCH_ROW_COUNTS_SQL),
+    (batches.skip_empty_batch, batches.SKIPPED_EMPTY_BATCHES_SQL),
+    (inspection.table_scan, replication.EXISTING_TABLE_SQL),
 ]
 
 
