@@ -263,3 +263,35 @@ FROM (SELECT part, off,
              CASE WHEN json_type(v, '$.payload.ID.value') NOT IN ('NULL', 'OBJECT', 'ARRAY')
                   THEN json_extract_string(v, '$.payload.ID.value') END AS key_base64
       FROM ({S.distinct_docs('change_log')}))"""
+
+
+def _record_sql(log: str, image: str) -> str:
+    obj = f"json_type(v, '{image}.ID') = 'OBJECT'" if image != "$" else "json_type(v, '$.ID') = 'OBJECT'"
+    return f"""
+SELECT part AS "partition", off AS "offset",
+       CASE WHEN {obj} THEN {{'scale': id_scale, 'value': id_bytes}} END AS "ID",
+       first_name AS "FIRST_NAME", last_name AS "LAST_NAME", email AS "EMAIL", phone AS "PHONE",
+       created_at AS "CREATED_AT", op AS "__op", tbl AS "__table", source_ts_ms AS "__source_ts_ms",
+       deleted AS "__deleted"
+FROM ({S.flat_changes(log, image)})"""
+
+
+PARSED_WRAPPED_SQL = _record_sql("change_log", "$.payload")
+PARSED_BARE_SQL = _record_sql("bare_log", "$")
+
+_AFTER_COLUMNS = f"""part AS "partition", off AS "offset",
+       CASE WHEN json_type(v, '$.payload.after.ID') = 'OBJECT'
+            THEN {{'scale': after_id_scale, 'value': after_id_bytes}} END AS "ID",
+       after_first_name AS "FIRST_NAME", after_last_name AS "LAST_NAME", after_email AS "EMAIL",
+       after_phone AS "PHONE", after_created_at AS "CREATED_AT", after_segment AS "SEGMENT",
+       after_credit_limit AS "CREDIT_LIMIT\""""
+
+_FULL_WITH_DOC = S.full_changes()
+
+PARSED_AFTER_IMAGES_SQL = f"SELECT {_AFTER_COLUMNS} FROM ({_FULL_WITH_DOC})"
+
+AFTER_IMAGES_WITH_KEY_SQL = f"""
+SELECT {_AFTER_COLUMNS},
+       CASE WHEN json_type(v, '$.payload.after.ID') = 'OBJECT' THEN {S.unsigned_key('after_id_bytes')} END
+         AS "ID_numeric"
+FROM ({_FULL_WITH_DOC})"""

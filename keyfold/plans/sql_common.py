@@ -70,10 +70,10 @@ def flat_changes(log: str = "change_log", image: str = "$.payload") -> str:
     ident = f"CASE WHEN {obj} THEN {id_bytes(p, pre)} END"
     scale = f"CASE WHEN {obj} THEN TRY_CAST({integer_field(p, pre + '.ID.scale')} AS INTEGER) END"
     return f"""
-    SELECT part, off, ts, k, val, id_bytes, id_scale, {unsigned_key('id_bytes')} AS id_numeric,
+    SELECT part, off, ts, k, val, v, id_bytes, id_scale, {unsigned_key('id_bytes')} AS id_numeric,
            first_name, last_name, email, phone, created_at, op, tbl, source_ts_ms, deleted
     FROM (
-      SELECT part, off, ts, k, val, {ident} AS id_bytes, {scale} AS id_scale,
+      SELECT part, off, ts, k, val, v, {ident} AS id_bytes, {scale} AS id_scale,
              {s('FIRST_NAME')} AS first_name, {s('LAST_NAME')} AS last_name, {s('EMAIL')} AS email,
              {s('PHONE')} AS phone, {i('CREATED_AT')} AS created_at, {s('__op')} AS op,
              {s('__table')} AS tbl, {i('__source_ts_ms')} AS source_ts_ms, {s('__deleted')} AS deleted
@@ -109,7 +109,7 @@ def full_changes(log: str = "after_log") -> str:
     SELECT *, CASE WHEN after_present THEN {unsigned_key('after_id_bytes')}
                    ELSE {unsigned_key('before_id_bytes')} END AS id_numeric
     FROM (
-      SELECT part, off, ts, k, val,
+      SELECT part, off, ts, k, val, v,
              coalesce({payload_ok}, false) AND coalesce(json_type(v, '$.payload.before') = 'OBJECT', false) AS has_before,
              {image_columns('before')},
              {image_columns('after')},

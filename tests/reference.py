@@ -34,6 +34,8 @@ def _value(x):
         return x.isoformat()
     if isinstance(x, (bytearray, memoryview)):
         return bytes(x)
+    if isinstance(x, dict):
+        return tuple(_value(v) for v in x.values())
     if isinstance(x, (list, tuple)):
         return tuple(_value(v) for v in x)
     if isinstance(x, float):

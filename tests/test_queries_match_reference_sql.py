@@ -83,6 +83,10 @@ CASES = [
     (batches.batch_row_counts, batches.BATCH_ROW_COUNTS_SQL),
     (batches.skip_empty_batch, batches.SKIPPED_EMPTY_BATCHES_SQL),
     (inspection.table_scan, replication.EXISTING_TABLE_SQL),
+    (inspection.parse_wrapped, inspection.PARSED_WRAPPED_SQL),
+    (inspection.parse_bare, inspection.PARSED_BARE_SQL),
+    (inspection.parse_after_image, inspection.PARSED_AFTER_IMAGES_SQL),
+    (inspection.decode_key_if_present, inspection.AFTER_IMAGES_WITH_KEY_SQL),
 ]
 
 
