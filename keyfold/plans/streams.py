@@ -40,6 +40,26 @@ def change_rate_watermarked(spark: SparkSession, tables: str, log_name: str = "c
     return spark.read.schema(windows.WINDOW_SCHEMA).parquet(out)
 
 
+def watermarked_counts_from(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Closed five-minute windows over every log file in ``folder``, read as a stream."""
+    work = run_folder(spark, "change_rate_watermarked")
+    out = f"{work}/closed_windows"
+    stream = stream_log(spark, folder, max_files_per_trigger=max_files_per_trigger, recursive=True)
+    windows.watermarked_change_counts(stream, out, f"{work}/checkpoints/closed_windows")
+    return spark.read.schema(windows.WINDOW_SCHEMA).parquet(out)
+
+
+def redeliveries_removed_from(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Messages of every log file in ``folder`` without re-deliveries seen within three hours."""
+    work = run_folder(spark, "dedupe_within_watermark")
+    out = f"{work}/deduplicated"
+    stream = stream_log(spark, folder, max_files_per_trigger=max_files_per_trigger, recursive=True)
+    windows.dedupe_redeliveries(stream, out, f"{work}/checkpoints/deduplicated")
+    return spark.read.parquet(out)
+
+
 def dedupe_within_watermark(spark: SparkSession, tables: str, log_name: str = "change_log") -> DataFrame:
     """Messages kept after removing re-deliveries seen within three hours of arrival."""
     work = run_folder(spark, "dedupe_within_watermark")

@@ -59,13 +59,18 @@ def stream_log(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """Streaming read of the Parquet log files in ``folder``.
 
     ``file_glob`` restricts the files read (e.g. ``"change_log*.parquet"``);
     new matching files are picked up as they arrive, in modification order.
+    ``recursive`` also reads files in sub-folders (without treating folder
+    names as columns).
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
