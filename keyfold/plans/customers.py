@@ -91,7 +91,7 @@ def distinct_changes(
 def utc_date_of_ms(ms: str | Column) -> Column:
     """UTC calendar date of epoch milliseconds, independent of the session time zone."""
     ms = F.col(ms) if isinstance(ms, str) else ms
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).try_cast("int"))
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -20,7 +20,7 @@ def change_counts_by_day_op(spark: SparkSession, tables: str) -> DataFrame:
 def lags(spark: SparkSession, tables: str) -> DataFrame:
     """Per message with both times: its UTC arrival date and ``lag_ms`` (arrival minus source)."""
     changes = distinct_changes(spark, tables, extra=("timestamp",), columns=["__source_ts_ms"])
-    lag = F.unix_millis("timestamp") - F.col("__source_ts_ms")
+    lag = F.try_subtract(F.unix_millis("timestamp"), F.col("__source_ts_ms"))
     return changes.select(utc_date("timestamp").alias("arrival_date"), lag.alias("lag_ms")).filter(
         F.col("lag_ms").isNotNull()
     )

@@ -24,9 +24,12 @@ from keyfold.sinks import keyed_table
 def _events(stream: DataFrame) -> DataFrame:
     """Source time (as ``event_time``) and op of each wrapped change with a source time."""
     parsed = parse_changes(stream, record_schema(), "wrapped", keep=["partition", "offset", "timestamp"])
+    ms = F.col("__source_ts_ms")
+    # times outside the timestamp range (mistyped values) count as missing rather than failing the query
+    in_range = ms.between(F.lit(-(10**15)), F.lit(10**15))
     return parsed.select(
-        F.timestamp_millis("__source_ts_ms").alias("event_time"), F.col("__op").alias("op"), "partition", "offset",
-        "timestamp",
+        F.when(in_range, F.timestamp_millis(ms)).alias("event_time"), F.col("__op").alias("op"), "partition",
+        "offset", "timestamp",
     ).filter(F.col("event_time").isNotNull())
 
 
