@@ -183,7 +183,7 @@ def skip_empty_batch(spark: SparkSession, tables: str, checkpoint: str = FLAGSHI
     return spark.createDataFrame(rows, "batch_id bigint, status string, rows_received bigint, rows_written bigint")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected results as DuckDB SQL
 
 _IDS = "SELECT DISTINCT batch_id FROM offset_ranges WHERE checkpoint = 'replica_soft_delete'"
 _TAGGED = S.batches_of("replica_soft_delete")

@@ -215,7 +215,7 @@ def replicate_all_shards(spark: SparkSession, tables: str) -> DataFrame:
     return keyed_table.read_keyed_table(spark, target)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected results as DuckDB SQL
 
 _IMAGE = ["first_name", "last_name", "email", "phone", "created_at", "segment", "credit_limit"]
 

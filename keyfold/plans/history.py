@@ -107,7 +107,7 @@ def new_customers_daily(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected results as DuckDB SQL
 
 _KEYED = f"SELECT * FROM ({S.flat_changes()}) WHERE id_numeric IS NOT NULL"
 

@@ -194,7 +194,7 @@ def table_scan(spark: SparkSession, tables: str) -> DataFrame:
     return keyed_table.read_keyed_table(spark, path)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected results as DuckDB SQL
 
 INSPECT_CHANGES_SQL = f"""
 SELECT part AS "partition", off AS "offset", id_numeric AS "ID_numeric", first_name AS "FIRST_NAME",

@@ -242,7 +242,7 @@ def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{work}/quarantine")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected results as DuckDB SQL
 
 _DISTINCT = 'SELECT DISTINCT ON ("partition", "offset") * FROM {log}'
 

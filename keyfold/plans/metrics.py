@@ -60,7 +60,7 @@ def approx_distinct_keys_daily(spark: SparkSession, tables: str, rsd: float = 0.
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected results as DuckDB SQL
 
 CHANGE_COUNTS_BY_DAY_OP_SQL = f"""
 SELECT {S.utc_day('source_ts_ms')} AS day, op, count(*) AS messages

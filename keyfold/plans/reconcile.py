@@ -40,7 +40,7 @@ def reconcile_replica_with_log(spark: SparkSession, tables: str) -> DataFrame:
     return reconcile(table(spark, tables, "customer_replica"), soft_delete_replica(log_table(spark, tables)))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected results as DuckDB SQL
 
 _COLS = REPLICA_COLUMNS[1:]
 

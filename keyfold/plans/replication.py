@@ -411,7 +411,7 @@ def fail_and_replay(spark: SparkSession, tables: str) -> DataFrame:
     return keyed_table.read_keyed_table(spark, target)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected results as DuckDB SQL
 # DuckDB statements of what the jobs above return, over the raw tables.
 
 SOFT_DELETE_REPLICA_SQL = f"SELECT {S.REPLICA_SELECT} FROM ({S.latest_by_key(S.flat_changes())})"

@@ -244,7 +244,7 @@ def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected results as DuckDB SQL
 
 SCHEMA_DIFF_SQL = """
 WITH l AS (SELECT DISTINCT column_name, data_type FROM target_schemas WHERE table_name = 'crm.customers_replica'),

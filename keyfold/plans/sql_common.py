@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL.
+"""Shared pieces of the DuckDB SQL of expected results.
 
-The reference SQL states what a job returns directly from the raw log
+The expected-result SQL states what a job returns directly from the raw log
 tables, with DuckDB's JSON functions and none of this library's code, so
 tests can compare the Spark jobs against an independent statement of the
 same rules:

@@ -114,7 +114,7 @@ def archive_changes_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return read_archive(spark, f"{work}/archive")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected results as DuckDB SQL
 
 CHANGE_RATE_WINDOWS_SQL = f"""
 SELECT epoch_ms(w * 300000) AS window_start, epoch_ms(w * 300000 + 300000) AS window_end, op,

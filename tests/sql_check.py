@@ -1,4 +1,4 @@
-"""Helpers comparing Spark job output with DuckDB reference SQL over the same tables."""
+"""Helpers comparing Spark job output with DuckDB SQL of expected results over the same tables."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ import pandas as pd
 
 from keyfold.plans import batches, metrics
 
-from .reference import duck
+from .sql_check import duck
 
 
 def test_lag_quantiles_are_within_one_percent_of_rank(spark, data_root):

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states, on two table sets."""
+"""Every job with expected-result SQL returns exactly what the SQL states, on two table sets."""
 
 import os
 
@@ -17,7 +17,7 @@ from keyfold.plans import (
     streams,
 )
 
-from .reference import duck, duck_result, rows, spark_result
+from .sql_check import duck, duck_result, rows, spark_result
 
 CASES = [
     (replication.replicate_soft_delete, replication.SOFT_DELETE_REPLICA_SQL),
@@ -92,7 +92,7 @@ CASES = [
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, table_set, job, sql):
+def test_job_matches_sql(spark, data_root, table_set, job, sql):
     tables = os.path.join(data_root, table_set)
     got_cols, got = spark_result(job(spark, tables))
     want_cols, want = duck_result(duck(tables), sql)
