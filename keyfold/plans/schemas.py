@@ -72,13 +72,25 @@ def parse_inferred(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def inspect_inferred(spark: SparkSession, tables: str, sample_size: int = 100) -> DataFrame:
+def after_images_with(df: DataFrame, schema: T.StructType, names: list[str]) -> DataFrame:
+    """After-image fields ``names`` of each message parsed with ``schema``, key decoded if present."""
+    parsed = parse_once(df, F.from_json(value_text("value"), schema), ["partition", "offset"], "data")
+    out = parsed.select("partition", "offset", *[F.col("data.payload.after").getField(n).alias(n) for n in names])
+    return decode_key_if_present(out)
+
+
+def inspect_inferred(spark: SparkSession, tables: str, sample_size: int = 100, rows: int = 20) -> DataFrame:
     """After-images of a log whose schema is unknown, parsed with a schema inferred from a sample.
 
     The schema is inferred once, from the first ``sample_size`` distinct
-    messages, and printed as a tree.  The key is decoded only when the
+    messages, and printed as a tree; the log is then streamed to the console
+    with that schema (``rows`` rows per micro-batch, untruncated) and the
+    distinct messages are returned.  The key is decoded only when the
     after-image has an ``ID`` field.
     """
+    from keyfold.sources.logs import stream_log
+    from keyfold.streaming.console import print_changes
+
     log_df = log_table(spark, tables, "after_log", spread=False)
     sample = sample_messages_frame(log_df, sample_size).filter(F.col("value").isNotNull())
     schema = infer_json_schema(
@@ -88,11 +100,11 @@ def inspect_inferred(spark: SparkSession, tables: str, sample_size: int = 100) -
     after = field_of(schema, "payload.after")
     if not isinstance(after, T.StructType):
         raise ValueError("the sample has no after-image object to flatten")
-    msgs = distinct_messages(log_df)
-    parsed = parse_once(msgs, F.from_json(value_text("value"), schema), ["partition", "offset"], "data")
     names = sorted(after.fieldNames())
-    out = parsed.select("partition", "offset", *[F.col("data.payload.after").getField(n).alias(n) for n in names])
-    return decode_key_if_present(out)
+    query = print_changes(after_images_with(stream_log(spark, tables, "after_log.parquet"), schema, names), rows=rows)
+    query.processAllAvailable()
+    query.stop()
+    return after_images_with(distinct_messages(log_df), schema, names)
 
 
 def decode_key_if_present(df: DataFrame) -> DataFrame:
