@@ -52,7 +52,21 @@ class BatchReport:
 
 @dataclass
 class Replicator:
-    """``foreachBatch`` function that upserts each micro-batch into a keyed table."""
+    """``foreachBatch`` function that upserts each micro-batch into a keyed table.
+
+    ``prepare`` turns a raw micro-batch into rows with the table's columns
+    (``schema``) plus the ordering columns of ``order``; ``keys`` are the
+    primary-key columns and ``buckets`` the number of hash buckets.
+    ``identity`` (the checkpoint) is stored with the table, and a writer with
+    another identity is refused.  ``on_null_key`` is ``"drop"`` (count and
+    skip) or ``"fail"``; ``on_error`` is ``"fail"`` (re-raise, so the batch
+    is replayed) or ``"continue"`` (record the batch as lost).
+    ``expected_columns`` checks the batch's ``(name, type)`` set before the
+    write; ``preview_rows`` prints that many rows first.  ``fail_batches``
+    makes the writes of the listed batch ids fail, for failure drills.
+    ``compact_every`` compacts the table every N batches.  ``reports`` keeps
+    one :class:`BatchReport` per batch handled.
+    """
 
     target: str
     prepare: Callable[[DataFrame], DataFrame]
@@ -95,26 +109,27 @@ class Replicator:
             self._meta = keyed_table.ensure_table(
                 spark, self.target, self.schema, self.keys, self.buckets, self.order, self.identity
             )
-        seen = Observation(f"received_{batch_id}")
-        counted = spread(batch).observe(seen, F.count(F.lit(1)).alias("rows"))
-        rows = self.prepare(counted)
+        base = spread(batch)
         null_key = F.lit(False)
         for k in self.keys:
             null_key = null_key | F.col(k).isNull()
+        if self.expected_columns is not None:
+            require_same_columns(self.prepare(base).select(*self.schema.fieldNames()).schema, self.expected_columns)
+        if self.preview_rows:
+            print(f"batch {batch_id}")
+            preview = self.prepare(base)
+            if self.on_null_key == "drop":
+                preview = preview.filter(~null_key)
+            preview.select(*self.schema.fieldNames()).show(self.preview_rows, truncate=False)
+        seen = Observation(f"received_{batch_id}")
         out = Observation(f"prepared_{batch_id}")
-        rows = rows.observe(
+        rows = self.prepare(base.observe(seen, F.count(F.lit(1)).alias("rows"))).observe(
             out,
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.when(null_key, 1).otherwise(0)).alias("null_keys"),
         )
         if self.on_null_key == "drop":
             rows = rows.filter(~null_key)
-        if self.expected_columns is not None:
-            visible = rows.select(*self.schema.fieldNames())
-            require_same_columns(visible.schema, self.expected_columns)
-        if self.preview_rows:
-            print(f"batch {batch_id}")
-            rows.select(*self.schema.fieldNames()).show(self.preview_rows, truncate=False)
         if batch_id in self.fail_batches:
             raise RuntimeError(f"write of batch {batch_id} failed (injected)")
         keyed_table.upsert_batch(spark, rows, self.target, batch_id + 1, meta=self._meta)
