@@ -411,6 +411,24 @@ def fail_and_replay(spark: SparkSession, tables: str) -> DataFrame:
     return keyed_table.read_keyed_table(spark, target)
 
 
+def changed_rows_last_batch(spark: SparkSession, tables: str, checkpoint: str = "replica_soft_delete") -> DataFrame:
+    """Current replica rows of the keys the latest micro-batch of a run changed.
+
+    This is the feed a downstream consumer refreshes from after each batch:
+    the keys come from the batch's messages, and their rows are looked up in
+    the keyed table built by the flagship stream, reading only the hash
+    buckets that hold them.
+    """
+    work = run_folder(spark, "changed_rows_last_batch")
+    target, ck = f"{work}/customers", f"{work}/checkpoints/customers"
+    replicate_log_stream(spark, tables, target, ck, file_glob="change_log.parquet")
+    ranges = table(spark, tables, "offset_ranges")
+    last = batch_ids(ranges, checkpoint).agg(F.max("batch_id")).scalar()
+    tagged = assign_batches(log_table(spark, tables), ranges, checkpoint).filter(F.col("batch_id") == last)
+    keys = soft_delete_rows(tagged).filter(F.col("id_numeric").isNotNull()).select("id_numeric")
+    return keyed_table.lookup(spark, target, keys)
+
+
 # ------------------------------------------------ expected results as DuckDB SQL
 # DuckDB statements of what the jobs above return, over the raw tables.
 
@@ -469,3 +487,9 @@ UNION ALL
 SELECT * FROM customer_replica r WHERE r.id_numeric NOT IN (SELECT id_numeric FROM log_rows)"""
 
 EXISTING_TABLE_SQL = "SELECT * FROM customer_replica"
+
+CHANGED_ROWS_LAST_BATCH_SQL = f"""
+SELECT {S.REPLICA_SELECT} FROM ({S.latest_by_key(S.flat_changes())})
+WHERE id_numeric IN (
+  SELECT id_numeric FROM ({S.batches_of('replica_soft_delete')})
+  WHERE batch_id = (SELECT max(batch_id) FROM offset_ranges WHERE checkpoint = 'replica_soft_delete'))"""

@@ -250,6 +250,28 @@ def read_keyed_table(spark: SparkSession, path: str, with_order: bool = False) -
     return latest.select(*cols)
 
 
+def lookup(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
+    """Current rows of the keys listed in ``keys`` (a frame holding the key columns).
+
+    The requested keys are tagged with their hash bucket.  The set of
+    buckets involved (at most the table's bucket count, so a handful of
+    integers) is read first and becomes a partition filter, so only those
+    bucket folders are scanned; the rows are then semi-joined on
+    ``(bucket, keys)`` before the latest row per key is chosen, so only the
+    requested keys are aggregated.
+    """
+    meta = table_meta(spark, path)
+    key_cols = meta["keys"]
+    schema = T.StructType.fromJson(json.loads(meta["schema"]))
+    wanted = keys.select(*key_cols).distinct().withColumn(BUCKET_COL, bucket_of(key_cols, meta["buckets"]))
+    buckets = [r[0] for r in wanted.select(BUCKET_COL).distinct().collect()]
+    stored = _all_rows(spark, path, meta).filter(F.col(BUCKET_COL).isin(buckets))
+    rows = stored.join(wanted, [BUCKET_COL, *key_cols], "left_semi")
+    values = [f.name for f in schema.fields if f.name not in key_cols]
+    latest = latest_per_key(rows, key_cols, [ORDER_COL, SEQ_COL], values)
+    return latest.select(*[F.col(f.name) for f in schema.fields])
+
+
 def compact_in_place(spark: SparkSession, path: str, upto: int) -> dict:
     """Fold writes up to ``upto`` into a new compacted base of the same table.
 

@@ -24,6 +24,7 @@ CASES = [
     (replication.upsert_whole_log, replication.SOFT_DELETE_REPLICA_SQL),
     (replication.compact_replica, replication.SOFT_DELETE_REPLICA_SQL),
     (replication.fail_and_replay, replication.SOFT_DELETE_REPLICA_SQL),
+    (replication.changed_rows_last_batch, replication.CHANGED_ROWS_LAST_BATCH_SQL),
     (replication.live_customers, replication.LIVE_CUSTOMERS_SQL),
     (replication.deleted_keys, replication.DELETED_KEYS_SQL),
     (replication.replicate_hard_delete, replication.HARD_DELETE_REPLICA_SQL),

@@ -104,3 +104,21 @@ def test_compaction_in_place_keeps_reads_and_later_writes(spark, scratch):
     # a replayed write after a compaction is still idempotent
     K.upsert_batch(spark, _batch(spark, [(3, "c2", 5, 0)]), path, 4)
     assert _current(spark, path) == [(1, "a2"), (2, "b2"), (3, "c2")]
+
+
+def test_lookup_reads_only_the_buckets_of_the_requested_keys(spark, scratch):
+    import contextlib
+    import io
+
+    path = f"{scratch}/t"
+    K.create_keyed_table(spark, path, SCHEMA, ["id"], 8)
+    K.upsert_batch(spark, _batch(spark, [(i, f"v{i}", i, 0) for i in range(200)]), path, 1)
+    K.upsert_batch(spark, _batch(spark, [(7, "seven", 500, 0)]), path, 2)
+    keys = spark.createDataFrame([(7,), (150,), (999,)], "id long")
+    got = sorted(tuple(r) for r in K.lookup(spark, path, keys).collect())
+    assert got == [(7, "seven"), (150, "v150")]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        K.lookup(spark, path, keys).explain()
+    filters = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line]
+    assert filters and all("bucket" in f and " IN " in f.upper() for f in filters), filters
