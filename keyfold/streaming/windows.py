@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,10 +76,16 @@ def change_counts_by_window(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        keyed_table.upsert_batch(spark, rows, target, batch_id + 1, allow_null_keys=True)
+        # the batch is the output of stateful operators; keep it for the two actions below
+        # so the micro-batch is not computed twice (it holds only the windows it changed)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch.isEmpty():
+                return
+            rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            keyed_table.upsert_batch(spark, rows, target, batch_id + 1, allow_null_keys=True)
+        finally:
+            batch.unpersist()
 
     query = (
         counts.writeStream.outputMode("update")
