@@ -185,7 +185,7 @@ def table_scan(spark: SparkSession, tables: str) -> DataFrame:
     from keyfold.session import run_folder
 
     path = f"{run_folder(spark, 'table_scan')}/customers"
-    keyed_table.create_keyed_table(spark, path, REPLICA_SCHEMA, ["id_numeric"], 3)
+    keyed_table.create_keyed_table(spark, path, REPLICA_SCHEMA, ["id_numeric"], 3, write_empty=False)
     existing = table(spark, tables, "customer_replica").select(
         *REPLICA_SCHEMA.fieldNames(), F.lit(None).cast("bigint").alias("offset"),
         F.lit(None).cast("int").alias("partition"),

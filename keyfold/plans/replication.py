@@ -242,7 +242,7 @@ def merge_log_into_replica(spark: SparkSession, tables: str) -> DataFrame:
     """
     work = run_folder(spark, "merge_log_into_replica")
     target = f"{work}/customers"
-    keyed_table.create_keyed_table(spark, target, REPLICA_SCHEMA, ["id_numeric"], 3)
+    keyed_table.create_keyed_table(spark, target, REPLICA_SCHEMA, ["id_numeric"], 3, write_empty=False)
     existing = table(spark, tables, "customer_replica").select(
         *REPLICA_COLUMNS, F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("int").alias("partition")
     )
@@ -365,7 +365,7 @@ def replicate_guarded(
 def upsert_whole_log(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert the whole change log as one batch into a new keyed table and read it back."""
     target = f"{run_folder(spark, 'upsert_batch')}/customers"
-    keyed_table.create_keyed_table(spark, target, REPLICA_SCHEMA, ["id_numeric"], 3)
+    keyed_table.create_keyed_table(spark, target, REPLICA_SCHEMA, ["id_numeric"], 3, write_empty=False)
     rows = soft_delete_rows(log_table(spark, tables)).filter(F.col("id_numeric").isNotNull())
     keyed_table.upsert_batch(spark, rows, target, 1)
     return keyed_table.read_keyed_table(spark, target)
