@@ -175,30 +175,43 @@ def compacted_log_view(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def quarantine_reason(payload_col: str = "payload", valid_col: str = "valid") -> Column:
-    """First reason a wrapped change message cannot be applied, or NULL when it can.
-
-    ``valid_col`` tells whether the value is a JSON object; ``payload_col``
-    holds its ``payload`` member as a VARIANT.
-    """
+def field_types(payload_col: str = "payload") -> Column:
+    """JSON type names of the declared payload fields (and of ``ID.scale`` / ``ID.value``),
+    plus the ``ID.value`` text, as one struct."""
     payload = F.col(payload_col)
     ident = J.member(payload, "ID")
     id_value = J.member(ident, "value")
-    id_text = F.try_variant_get(id_value, "$", "string")
+    return F.struct(
+        *[J.json_type(J.member(payload, name)).alias(name) for name, _ in PAYLOAD_KINDS],
+        J.json_type(J.member(ident, "scale")).alias("_scale"),
+        J.json_type(id_value).alias("_id_value"),
+        F.try_variant_get(id_value, "$", "string").alias("_id_text"),
+        J.is_object(payload).alias("_payload_object"),
+    )
+
+
+def quarantine_reason(types_col: str = "types", valid_col: str = "valid") -> Column:
+    """First reason a wrapped change message cannot be applied, or NULL when it can.
+
+    ``valid_col`` tells whether the value is a JSON object; ``types_col``
+    holds the :func:`field_types` of its payload.
+    """
+    t = F.col(types_col)
+    id_text = t.getField("_id_text")
     key_ok = (
-        (J.json_type(id_value) == "STRING")
+        (t.getField("_id_value") == "STRING")
         & id_text.rlike(STRICT_BASE64)
         & unsigned_key(F.try_to_binary(id_text, F.lit("base64"))).isNotNull()
     )
     field_bad = F.lit(False)
     for name, kind in PAYLOAD_KINDS:
-        t = J.json_type(J.member(payload, name))
-        field_bad = field_bad | (t.isNotNull() & (t != "VOID") & ~J.fits(t, kind))
-    scale_t = J.json_type(J.member(ident, "scale"))
+        ft = t.getField(name)
+        field_bad = field_bad | (ft.isNotNull() & (ft != "VOID") & ~J.fits(ft, kind))
+    scale_t = t.getField("_scale")
     field_bad = field_bad | (scale_t.isNotNull() & (scale_t != "VOID") & ~J.is_integer(scale_t))
     return (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
-        .when(~F.col(valid_col) | ~J.is_object(payload), F.lit("malformed"))
+        .when(~F.col(valid_col) | ~t.getField("_payload_object"), F.lit("malformed"))
         .when(~F.coalesce(key_ok, F.lit(False)), F.lit("bad_key"))
         .when(field_bad, F.lit("bad_field"))
     )
@@ -211,7 +224,8 @@ def split_bad_messages(log_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     doc = parse_once(msgs, J.variant_of(value_text("value")), cols, "_v")
     doc = doc.select(*cols, J.is_object(F.col("_v")).alias("valid"), J.member(F.col("_v"), "payload").alias("_p"))
     payload = parse_once(doc, F.col("_p"), [*cols, "valid"], "payload")
-    tagged = parse_once(payload, quarantine_reason(), cols, "reason")
+    typed = parse_once(payload, field_types(), [*cols, "valid"], "types")
+    tagged = parse_once(typed, quarantine_reason(), cols, "reason")
     bad = tagged.filter(F.col("reason").isNotNull()).select(
         "partition", "offset", "reason", value_text("value").alias("raw_value")
     )
