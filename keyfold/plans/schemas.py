@@ -199,19 +199,24 @@ def payload_field_profile(spark: SparkSession, tables: str) -> DataFrame:
 
     Counts messages whose value is valid JSON with an object ``payload``.
     """
-    msgs = distinct_messages(log_table(spark, tables, spread=False))
+    log_df = log_table(spark, tables).select("partition", "offset", "value")
     v = J.variant_of(value_text("value"))
-    with_payload = parse_once(msgs, J.member(v, "payload"), [], "p").filter(J.is_object(F.col("p")))
+    with_payload = parse_once(log_df, J.member(v, "payload"), ["partition", "offset"], "p").filter(
+        J.is_object(F.col("p"))
+    )
+    types = F.struct(*[J.json_type(J.member(F.col("p"), name)).alias(name) for name, _ in PAYLOAD_KINDS])
+    # types are computed where the log is read; only they travel through the de-duplication
+    typed = parse_once(with_payload, types, ["partition", "offset"], "t").dropDuplicates(["partition", "offset"])
     aggs = []
     for name, kind in PAYLOAD_KINDS:
-        t = J.json_type(J.member(F.col("p"), name))
+        t = F.col("t").getField(name)
         aggs += [
             F.count_if(t.isNotNull() & (t != "VOID") & J.fits(t, kind)).alias(f"{name}|filled"),
             F.count_if(t == "VOID").alias(f"{name}|nulls"),
             F.count_if(t.isNull()).alias(f"{name}|absent"),
             F.count_if(t.isNotNull() & (t != "VOID") & ~J.fits(t, kind)).alias(f"{name}|mistyped"),
         ]
-    wide = with_payload.agg(*aggs)
+    wide = typed.agg(*aggs)
     stack = ", ".join(
         f"'{n}', `{n}|filled`, `{n}|nulls`, `{n}|absent`, `{n}|mistyped`" for n, _ in PAYLOAD_KINDS
     )
