@@ -235,16 +235,22 @@ def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per log and row-image field: messages carrying it and the source-time span seen."""
     parts = []
     for name, (image_path, time_path) in IMAGE_PATHS.items():
-        msgs = distinct_messages(log_table(spark, tables, name, spread=False))
-        v = J.variant_of(value_text("value"))
-        parsed = parse_once(msgs, v, [], "v")
+        log_df = log_table(spark, tables, name).select("partition", "offset", "value")
+        parsed = parse_once(log_df, J.variant_of(value_text("value")), ["partition", "offset"], "v")
         image = F.variant_get(F.col("v"), image_path, "variant") if image_path != "$" else F.col("v")
         ts = F.try_variant_get(F.col("v"), time_path, "bigint")
         ts_type = J.json_type(F.variant_get(F.col("v"), time_path, "variant"))
-        rows = parsed.select(
-            F.when(J.is_object(image), F.json_object_keys(F.to_json(image))).alias("names"),
-            F.when(J.is_integer(ts_type), ts).alias("ts"),
-        ).filter(F.col("names").isNotNull())
+        # names and times are extracted where the log is read; only they are de-duplicated
+        rows = (
+            parsed.select(
+                "partition",
+                "offset",
+                F.when(J.is_object(image), F.json_object_keys(F.to_json(image))).alias("names"),
+                F.when(J.is_integer(ts_type), ts).alias("ts"),
+            )
+            .dropDuplicates(["partition", "offset"])
+            .filter(F.col("names").isNotNull())
+        )
         per_field = rows.select(F.explode(F.array_distinct("names")).alias("field_name"), "ts")
         parts.append(
             per_field.groupBy("field_name")
