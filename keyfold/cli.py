@@ -2,7 +2,7 @@
 
 ``replicate`` keeps a keyed soft-delete table current from a change log::
 
-    spark-submit -m keyfold.cli replicate \\
+    python -m keyfold.cli replicate \\
         --source /exports/customers --target /tables/customers \\
         --checkpoint /checkpoints/customers
 

@@ -302,6 +302,20 @@ def compact_replica(spark: SparkSession, tables: str, checkpoint: str = "replica
     return keyed_table.read_keyed_table(spark, f"{work}/customers_compacted")
 
 
+def replicate_with_compaction(
+    spark: SparkSession, tables: str, checkpoint: str = "replica_soft_delete", every: int = 2
+) -> DataFrame:
+    """Soft-delete replication that compacts its table in place every ``every`` batches.
+
+    The run's batches are replayed through the flagship replicator; every
+    ``every``-th batch folds the writes so far into a new base of the table,
+    and reads combine the newest base with the writes after it.
+    """
+    work = run_folder(spark, "replicate_with_compaction")
+    sink = _replay_into_table(spark, tables, checkpoint, work, compact_every=every)
+    return keyed_table.read_keyed_table(spark, sink.target)
+
+
 def continue_on_error(
     spark: SparkSession, tables: str, checkpoint: str = "replica_soft_delete", failing_batch: int | None = None
 ) -> DataFrame:

@@ -23,6 +23,7 @@ CASES = [
     (replication.replicate_soft_delete, replication.SOFT_DELETE_REPLICA_SQL),
     (replication.upsert_whole_log, replication.SOFT_DELETE_REPLICA_SQL),
     (replication.compact_replica, replication.SOFT_DELETE_REPLICA_SQL),
+    (replication.replicate_with_compaction, replication.SOFT_DELETE_REPLICA_SQL),
     (replication.fail_and_replay, replication.SOFT_DELETE_REPLICA_SQL),
     (replication.changed_rows_last_batch, replication.CHANGED_ROWS_LAST_BATCH_SQL),
     (replication.live_customers, replication.LIVE_CUSTOMERS_SQL),
