@@ -29,6 +29,7 @@ from keyfold.plans.customers import (
     replica_rows,
     table,
 )
+from keyfold.session import run_folder
 from keyfold.sinks import keyed_table
 from keyfold.sources.batches import checkpoint_ranges
 from keyfold.sources.logs import from_offsets
@@ -58,7 +59,8 @@ def inspect_changes(spark: SparkSession, tables: str, rows: int = 20) -> DataFra
     from keyfold.streaming.console import print_changes
 
     stream = display_columns(decoded_changes(stream_log(spark, tables, "change_log.parquet")))
-    query = print_changes(stream, rows=rows)
+    checkpoint = f"{run_folder(spark, 'inspect_changes')}/checkpoints/console"
+    query = print_changes(stream, checkpoint=checkpoint, rows=rows)
     query.processAllAvailable()
     query.stop()
     return display_columns(distinct_changes(spark, tables))
@@ -182,7 +184,6 @@ def source_from_latest(spark: SparkSession, tables: str, checkpoint: str = "repl
 def table_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Current rows of the existing customer table, opened as a keyed table."""
     from keyfold.plans.replication import REPLICA_SCHEMA
-    from keyfold.session import run_folder
 
     path = f"{run_folder(spark, 'table_scan')}/customers"
     keyed_table.create_keyed_table(spark, path, REPLICA_SCHEMA, ["id_numeric"], 3, write_empty=False)

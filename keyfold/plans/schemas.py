@@ -101,7 +101,9 @@ def inspect_inferred(spark: SparkSession, tables: str, sample_size: int = 100, r
     if not isinstance(after, T.StructType):
         raise ValueError("the sample has no after-image object to flatten")
     names = sorted(after.fieldNames())
-    query = print_changes(after_images_with(stream_log(spark, tables, "after_log.parquet"), schema, names), rows=rows)
+    stream = after_images_with(stream_log(spark, tables, "after_log.parquet"), schema, names)
+    checkpoint = f"{run_folder(spark, 'inspect_inferred')}/checkpoints/console"
+    query = print_changes(stream, checkpoint=checkpoint, rows=rows)
     query.processAllAvailable()
     query.stop()
     return after_images_with(distinct_messages(log_df), schema, names)
