@@ -122,3 +122,13 @@ def test_lookup_reads_only_the_buckets_of_the_requested_keys(spark, scratch):
         K.lookup(spark, path, keys).explain()
     filters = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line]
     assert filters and all("bucket" in f and " IN " in f.upper() for f in filters), filters
+
+
+def test_lookup_sees_the_compacted_base_and_later_writes(spark, scratch):
+    path = f"{scratch}/t"
+    K.create_keyed_table(spark, path, SCHEMA, ["id"], 4)
+    K.upsert_batch(spark, _batch(spark, [(i, f"a{i}", i, 0) for i in range(20)]), path, 1)
+    K.compact_in_place(spark, path, 1)
+    K.upsert_batch(spark, _batch(spark, [(3, "b3", 100, 0)]), path, 2)
+    keys = spark.createDataFrame([(3,), (4,)], "id long")
+    assert sorted(tuple(r) for r in K.lookup(spark, path, keys).collect()) == [(3, "b3"), (4, "a4")]
