@@ -78,20 +78,25 @@ def dedupe_replayed_changes(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def offset_gaps(log_df: DataFrame, segment_width: int | None = None) -> DataFrame:
+    """Maximal runs of absent offsets between the smallest and largest offset of each partition."""
+    offsets = log_df.select("partition", "offset").distinct()
+    opts = {"segment_width": segment_width} if segment_width else {}
+    with_next = next_value(offsets, ["partition"], "offset", "next_offset", **opts)
+    return with_next.filter(F.col("next_offset") > F.col("offset") + 1).select(
+        "partition",
+        (F.col("offset") + 1).alias("gap_start"),
+        (F.col("next_offset") - 1).alias("gap_end"),
+        (F.col("next_offset") - F.col("offset") - 1).alias("missing"),
+    )
+
+
 def offset_gap_check(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of missing offsets inside each partition of each log export."""
-    frames = []
-    for name in LOGS:
-        offsets = log_table(spark, tables, name, spread=False).select("partition", "offset").distinct()
-        with_next = next_value(offsets, ["partition"], "offset", "next_offset")
-        gaps = with_next.filter(F.col("next_offset") > F.col("offset") + 1).select(
-            F.lit(name).alias("log"),
-            "partition",
-            (F.col("offset") + 1).alias("gap_start"),
-            (F.col("next_offset") - 1).alias("gap_end"),
-            (F.col("next_offset") - F.col("offset") - 1).alias("missing"),
-        )
-        frames.append(gaps)
+    frames = [
+        offset_gaps(log_table(spark, tables, name, spread=False)).select(F.lit(name).alias("log"), "*")
+        for name in LOGS
+    ]
     return _union(frames)
 
 
