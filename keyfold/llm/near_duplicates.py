@@ -112,6 +112,9 @@ def _set_maker(size: int):
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
+    pairs = cut_lineage(pairs)
+    needed = if_small(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    sets = sets.join(needed, "node", "left_semi")
     side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
@@ -129,7 +132,8 @@ def _remaining_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame)
     most ``FEW`` unresolved documents hold, both must have that many widely held ones.
     """
     rows = _with_component(buckets, components)
-    split = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("component", "degree").alias("main")).where("low != high")
+    summed = F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("component", "degree").alias("main")
+    split = rows.groupBy("key").agg(*summed).where("low != high and members > 2")  # the only pair of two has been compared
     open_rows = cut_lineage(rows.join(split.select("key", "main"), "key"))
     unresolved = open_rows.select("node", "component").distinct()
     held = sets.join(unresolved, "node").select("node", "component", F.explode("shingles").alias("shingle"))
