@@ -170,7 +170,8 @@ def replicate_ignore_deletes(
     work = run_folder(spark, "replicate_ignore_deletes")
     sink = Replicator(
         target=f"{work}/customers_current",
-        prepare=lambda batch: business_rows(assign_batches(batch, ranges, checkpoint_name)),
+        accept=lambda batch: assign_batches(batch, ranges, checkpoint_name),
+        prepare=business_rows,
         keys=["ID"],
         schema=BUSINESS_SCHEMA,
         identity=f"{work}/checkpoints/customers_current",
@@ -192,7 +193,8 @@ def replicate_by_op(spark: SparkSession, tables: str, checkpoint_name: str = "re
     work = run_folder(spark, "replicate_by_op")
     sink = Replicator(
         target=f"{work}/customers",
-        prepare=lambda batch: by_op_rows(assign_batches(batch, ranges, checkpoint_name), decoder),
+        accept=lambda batch: assign_batches(batch, ranges, checkpoint_name),
+        prepare=lambda batch: by_op_rows(batch, decoder),
         keys=["id_numeric"],
         schema=REPLICA_SCHEMA,
         identity=f"{work}/checkpoints/customers",

@@ -3,6 +3,7 @@ and the day-partitioned archive."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +15,11 @@ from keyfold.sources.logs import stream_log
 from keyfold.streaming import windows
 from keyfold.streaming.replicator import run_until_caught_up
 
-ARCHIVE_COLUMNS = [
-    "partition", "offset", "arrival_date", "id_numeric", "first_name", "last_name", "email", "phone",
-    "created_at", "__op", "__table", "__source_ts_ms", "__deleted",
-]
+ARCHIVE_SCHEMA = (
+    "partition int, offset bigint, arrival_date date, id_numeric bigint, first_name string, last_name string, "
+    "email string, phone string, created_at bigint, __op string, __table string, __source_ts_ms bigint, __deleted string"
+)
+ARCHIVE_COLUMNS = [field.split()[0] for field in ARCHIVE_SCHEMA.split(", ")]
 
 
 def change_rate_windows(spark: SparkSession, tables: str, log_name: str = "change_log") -> DataFrame:
@@ -40,28 +42,8 @@ def change_rate_watermarked(spark: SparkSession, tables: str, log_name: str = "c
     return spark.read.schema(windows.WINDOW_SCHEMA).parquet(out)
 
 
-def watermarked_counts_from(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Closed five-minute windows over every log file in ``folder``, read as a stream."""
-    work = run_folder(spark, "change_rate_watermarked")
-    out = f"{work}/closed_windows"
-    stream = stream_log(spark, folder, max_files_per_trigger=max_files_per_trigger, recursive=True)
-    windows.watermarked_change_counts(stream, out, f"{work}/checkpoints/closed_windows")
-    return spark.read.schema(windows.WINDOW_SCHEMA).parquet(out)
-
-
-def redeliveries_removed_from(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Messages of every log file in ``folder`` without re-deliveries seen within three hours."""
-    work = run_folder(spark, "dedupe_within_watermark")
-    out = f"{work}/deduplicated"
-    stream = stream_log(spark, folder, max_files_per_trigger=max_files_per_trigger, recursive=True)
-    windows.dedupe_redeliveries(stream, out, f"{work}/checkpoints/deduplicated")
-    return spark.read.parquet(out)
-
-
 def dedupe_within_watermark(spark: SparkSession, tables: str, log_name: str = "change_log") -> DataFrame:
-    """Messages kept after removing re-deliveries seen within three hours of arrival."""
+    """Messages kept after removing re-deliveries read within three hours."""
     work = run_folder(spark, "dedupe_within_watermark")
     out = f"{work}/deduplicated"
     windows.dedupe_redeliveries(
@@ -85,26 +67,30 @@ def archive_rows(batch: DataFrame) -> DataFrame:
 def archive_changes(spark: SparkSession, source: str, file_glob: str | None, archive: str, checkpoint: str):
     """Stream parsed changes into ``archive``, partitioned by arrival date.
 
-    Each micro-batch replaces only its own ``(arrival_date, batch_id)``
-    partitions, so a replayed batch overwrites what it wrote before.
+    A log position that the archive holds already is not written again, so neither a replayed
+    batch nor a rerun from the start with a new checkpoint adds copies. Only the days that a
+    batch touches are looked at.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = archive_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "arrival_date", "batch_id"
-        ).parquet(archive)
+        first, last = batch.select(F.min(utc_date("timestamp")), F.max(utc_date("timestamp"))).first()
+        rows = archive_rows(batch)
+        try:
+            stored = read_archive(spark, archive)
+        except AnalysisException:  # nothing written yet
+            stored = None
+        if stored is not None:
+            days = F.col("arrival_date").isNull() if first is None else F.col("arrival_date").between(first, last) | F.col("arrival_date").isNull()
+            held = stored.where(days).select(F.col("partition").alias("p"), F.col("offset").alias("o"))
+            rows = rows.join(held, F.col("partition").eqNullSafe(F.col("p")) & F.col("offset").eqNullSafe(F.col("o")), "left_anti")
+        rows.write.mode("append").partitionBy("arrival_date").parquet(archive)
 
     return run_until_caught_up(stream_log(spark, source, file_glob), write, checkpoint)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The archive with one row per log position (copies in two batches count once)."""
-    return spark.read.parquet(archive).drop("batch_id").dropDuplicates(["partition", "offset"]).select(
-        *ARCHIVE_COLUMNS
-    )
+    """The archive, one row per log position."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select(*ARCHIVE_COLUMNS)
 
 
 def archive_changes_by_day(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,11 @@ Parquet has no ``MERGE``, so a keyed table is stored merge-on-read:
 ``<table>/_meta/``                       one JSON row: keys, ordering, buckets, columns,
                                          the identity of the writer (its checkpoint)
 ``<table>/_layout/``                     declared columns (name, type, nullability, key, buckets)
-``<table>/data/write_seq=<n>/bucket=<b>/``  rows written by write number ``n``
+``<table>/<data>/write_seq=<n>/bucket=<b>/``  rows written by write number ``n``
+
+The description names the ``<data>`` folder. Replacing a table starts a new one, and compaction
+writes each base to a folder of its own, so nothing that a reader may be using is overwritten.
+Descriptions are only ever added; the one with the highest version holds.
 
 Write number 0 is the base (empty at creation, or the result of a
 compaction or import); micro-batch ``b`` of a stream is write ``b + 1``.
@@ -24,6 +28,7 @@ which bounds read cost as history grows.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -50,16 +55,21 @@ def bucket_of(keys: Sequence[str], buckets: int):
 
 def _read_meta(spark: SparkSession, path: str) -> dict | None:
     try:
-        row = spark.read.text(f"{path}/_meta").first()
+        row = spark.read.text(f"{path}/_meta").orderBy(F.get_json_object("value", "$.version").cast("long").desc()).first()
     except AnalysisException:
         return None
     return json.loads(row[0]) if row else None
 
 
-def _write_meta(spark: SparkSession, path: str, meta: dict) -> None:
-    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{path}/_meta")
+def _write_meta(spark: SparkSession, path: str, meta: dict) -> dict:
+    """Add ``meta`` as the table's newest description: one file, which appears as a whole or not at all."""
+    meta = dict(meta, version=(_read_meta(spark, path) or {}).get("version", 0) + 1)
+    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "value string").coalesce(1).write.mode("append").text(f"{path}/_meta")
+    return meta
+
+
+def _new_folder(name: str) -> str:
+    return f"{name}-{uuid.uuid4().hex[:12]}"
 
 
 def layout_frame(spark: SparkSession, schema: T.StructType, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -110,17 +120,17 @@ def create_keyed_table(
         "columns": [[f.name, f.dataType.simpleString(), f.nullable] for f in schema.fields],
         "schema": schema.json(),
         "identity": identity,
+        "data": _new_folder("data"),
     }
-    _write_meta(spark, path, meta)
     layout_frame(spark, schema, keys, buckets).coalesce(1).write.mode("overwrite").parquet(f"{path}/_layout")
-    if not write_empty:
-        return
-    empty = (
-        spark.createDataFrame([], schema)
-        .withColumn(ORDER_COL, F.lit(None).cast(order))
-        .withColumn(BUCKET_COL, bucket_of(keys, buckets))
-    )
-    empty.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(f"{path}/data/{SEQ_COL}=0")
+    if write_empty:
+        empty = (
+            spark.createDataFrame([], schema)
+            .withColumn(ORDER_COL, F.lit(None).cast(order))
+            .withColumn(BUCKET_COL, bucket_of(keys, buckets))
+        )
+        empty.write.partitionBy(BUCKET_COL).parquet(f"{path}/{meta['data']}/{SEQ_COL}=0")
+    _write_meta(spark, path, meta)
 
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:
@@ -194,7 +204,7 @@ def upsert_batch(
     )
     latest = latest_per_key(staged, keys, [ORDER_COL], [c for c in columns if c not in keys] + [ORDER_COL])
     latest = latest.withColumn(BUCKET_COL, bucket_of(keys, buckets))
-    latest.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(f"{path}/data/{SEQ_COL}={int(write_seq)}")
+    latest.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(f"{path}/{meta['data']}/{SEQ_COL}={int(write_seq)}")
 
 
 def _nullable(t: T.StructType) -> T.StructType:
@@ -218,7 +228,8 @@ def _all_rows(spark: SparkSession, path: str, meta: dict) -> DataFrame:
     """Every stored row: the newest compacted base plus the writes after it."""
     stored = _stored_schema(meta)
     try:
-        raw = spark.read.schema(stored).option("basePath", f"{path}/data").parquet(f"{path}/data")
+        data = f"{path}/{meta['data']}"
+        raw = spark.read.schema(stored).option("basePath", data).parquet(data)
     except AnalysisException:  # nothing written yet
         raw = spark.createDataFrame([], stored)
     base = meta.get("base")
@@ -275,9 +286,9 @@ def lookup(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
 def compact_in_place(spark: SparkSession, path: str, upto: int) -> dict:
     """Fold writes up to ``upto`` into a new compacted base of the same table.
 
-    The base is written to ``<table>/base/upto=<n>`` and only then recorded in
-    the table description, so readers switch to it atomically from their point
-    of view; until then they keep using the previous base.  Writes after
+    The base is written to a new folder and only then recorded in the table
+    description, so readers switch to it at once, and doing it again after a
+    failure never touches the base in use.  Writes after
     ``upto`` stay where they are and are applied on top of the base.
     Returns the new table description.
     """
@@ -286,13 +297,11 @@ def compact_in_place(spark: SparkSession, path: str, upto: int) -> dict:
     rows = _all_rows(spark, path, meta).filter(F.col(SEQ_COL) <= F.lit(int(upto)))
     values = [f.name for f in schema.fields if f.name not in meta["keys"]]
     current = latest_per_key(rows, meta["keys"], [ORDER_COL, SEQ_COL], values + [ORDER_COL])
-    folder = f"base/upto={int(upto)}"
+    folder = _new_folder(f"base/upto-{int(upto)}")
     current.withColumn(BUCKET_COL, bucket_of(meta["keys"], meta["buckets"])).select(
         *schema.fieldNames(), ORDER_COL, BUCKET_COL
-    ).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(f"{path}/{folder}")
-    meta = dict(meta, base={"folder": folder, "upto": int(upto)})
-    _write_meta(spark, path, meta)
-    return meta
+    ).write.partitionBy(BUCKET_COL).parquet(f"{path}/{folder}")
+    return _write_meta(spark, path, dict(meta, base={"folder": folder, "upto": int(upto)}))
 
 
 def compact(spark: SparkSession, source: str, target: str) -> None:
@@ -304,9 +313,8 @@ def compact(spark: SparkSession, source: str, target: str) -> None:
     meta = table_meta(spark, source)
     schema = T.StructType.fromJson(json.loads(meta["schema"]))
     current = read_keyed_table(spark, source, with_order=True)
-    _write_meta(spark, target, {k: v for k, v in meta.items() if k != "base"})
+    data = _new_folder("data")
     read_layout(spark, source).write.mode("overwrite").parquet(f"{target}/_layout")
     out = current.withColumn(BUCKET_COL, bucket_of(meta["keys"], meta["buckets"]))
-    out.select(*schema.fieldNames(), ORDER_COL, BUCKET_COL).write.mode("overwrite").partitionBy(
-        BUCKET_COL
-    ).parquet(f"{target}/data/{SEQ_COL}=0")
+    out.select(*schema.fieldNames(), ORDER_COL, BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(f"{target}/{data}/{SEQ_COL}=0")
+    _write_meta(spark, target, {k: v for k, v in meta.items() if k != "base"} | {"data": data})

@@ -63,16 +63,16 @@ def stream_log(
 ) -> DataFrame:
     """Streaming read of the Parquet log files in ``folder``.
 
-    ``file_glob`` restricts the files read (e.g. ``"change_log*.parquet"``);
-    new matching files are picked up as they arrive, in modification order.
+    ``file_glob`` restricts what is read (e.g. ``"change_log*.parquet"``), be it files or
+    folders of part files; new files in them are picked up as they arrive, in modification order.
     ``recursive`` also reads files in sub-folders (without treating folder
     names as columns).
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if file_glob:  # the brackets make any name a pattern: Spark wants a plain path to be a folder
+        folder = f"{folder}/{file_glob.replace('.', '[.]')}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

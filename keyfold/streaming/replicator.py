@@ -61,6 +61,7 @@ class Replicator:
     another identity is refused.  ``on_null_key`` is ``"drop"`` (count and
     skip) or ``"fail"``; ``on_error`` is ``"fail"`` (re-raise, so the batch
     is replayed) or ``"continue"`` (record the batch as lost).
+    ``accept`` picks the messages of a batch that the job reads at all; only these count as received.
     ``expected_columns`` checks the batch's ``(name, type)`` set before the
     write; ``preview_rows`` prints that many rows first.  ``fail_batches``
     makes the writes of the listed batch ids fail, for failure drills.
@@ -75,6 +76,7 @@ class Replicator:
     order: T.StructType = keyed_table.LOG_ORDER
     buckets: int = 3
     identity: str | None = None
+    accept: Callable[[DataFrame], DataFrame] | None = None
     on_null_key: str = "drop"
     on_error: str = "fail"
     expected_columns: Sequence[tuple[str, str]] | None = None
@@ -86,12 +88,16 @@ class Replicator:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            log.info("batch %s is empty; nothing written", batch_id)
-            self.reports.append(BatchReport(batch_id, status="empty"))
-            return
         report = BatchReport(batch_id)
         try:
+            if self._meta is None:  # also for an empty batch: the replica of an empty log is an empty table
+                self._meta = keyed_table.ensure_table(
+                    spark, self.target, self.schema, self.keys, self.buckets, self.order, self.identity
+                )
+            if batch.isEmpty():
+                log.info("batch %s is empty; nothing written", batch_id)
+                self.reports.append(BatchReport(batch_id, status="empty"))
+                return
             self._write(spark, batch, batch_id, report)
         except Exception as exc:  # the sink decides: replay or go on
             report.status, report.error = "failed", str(exc).splitlines()[0][:500]
@@ -103,13 +109,22 @@ class Replicator:
             report.received = batch.count()
             log.error("batch %s lost with %s rows; continuing", batch_id, report.received)
         self.reports.append(report)
+        if report.status == "written" and self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self._compact(spark, batch_id)
+
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold the writes so far; the batch is stored whether or not this succeeds."""
+        try:
+            self._meta = keyed_table.compact_in_place(spark, self.target, batch_id + 1)
+        except Exception as exc:
+            if self.on_error != "continue":
+                raise
+            log.error("compaction after batch %s failed, the table stays as it was: %s", batch_id, exc)
 
     def _write(self, spark: SparkSession, batch: DataFrame, batch_id: int, report: BatchReport) -> None:
-        if self._meta is None:
-            self._meta = keyed_table.ensure_table(
-                spark, self.target, self.schema, self.keys, self.buckets, self.order, self.identity
-            )
         base = spread(batch)
+        if self.accept:
+            base = self.accept(base)
         null_key = F.lit(False)
         for k in self.keys:
             null_key = null_key | F.col(k).isNull()
@@ -133,8 +148,6 @@ class Replicator:
         if batch_id in self.fail_batches:
             raise RuntimeError(f"write of batch {batch_id} failed (injected)")
         keyed_table.upsert_batch(spark, rows, self.target, batch_id + 1, meta=self._meta)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self._meta = keyed_table.compact_in_place(spark, self.target, batch_id + 1)
         received = seen.get
         prepared = out.get
         report.received = int(received.get("rows") or 0)

@@ -84,9 +84,9 @@ def test_created_table_is_empty_keyed_and_bucketed(spark, scratch):
     assert layout["id"]["nullable"] is False and layout["id"]["is_key"] and layout["id"]["hash_buckets"] == 3
     assert layout["name"]["nullable"] is True and layout["name"]["hash_buckets"] is None
     K.upsert_batch(spark, _batch(spark, [(i, "x", i, 0) for i in range(30)]), path, 1)
-    buckets = spark.read.parquet(f"{path}/data").select("bucket").distinct().count()
+    buckets = spark.read.parquet(f"{path}/{K.table_meta(spark, path)['data']}").select("bucket").distinct().count()
     assert buckets == 3
-    assert spark.read.parquet(f"{path}/data").filter(F.col("bucket") >= 3).count() == 0
+    assert spark.read.parquet(f"{path}/{K.table_meta(spark, path)['data']}").filter(F.col("bucket") >= 3).count() == 0
 
 
 def test_compaction_in_place_keeps_reads_and_later_writes(spark, scratch):
