@@ -71,17 +71,31 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*parts) if parts else ([], [], []), (pa.int32(), pa.binary(), pa.binary()))], ["segment", "once", "twice"])
 
 
-def _merge(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
-    """What either has seen twice, and what each has seen once, counts as seen twice."""
-    (once, twice), (once2, twice2) = (tuple(np.frombuffer(zlib.decompress(x), np.uint8) for x in y) for y in (a, b))
-    return tuple(zlib.compress(x.tobytes(), 1) for x in (once | once2, twice | twice2 | (once & once2)))
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filters of seen-twice lines of the segments in one partition, merged as they stream in.
+
+    What either part has seen twice, and what each has seen once, counts as seen twice.
+    """
+    merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for segment, *parts in zip(*(column.to_pylist() for column in batch.columns)):
+            once, twice = (np.frombuffer(zlib.decompress(part), np.uint8) for part in parts)
+            if segment not in merged:
+                merged[segment] = once.copy(), twice.copy()
+                continue
+            all_once, all_twice = merged[segment]
+            all_twice |= twice | (all_once & once)
+            all_once |= once
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(merged, pa.int32()), pa.array([zlib.compress(twice.tobytes(), 1) for _, twice in merged.values()], pa.binary())], ["segment", "twice"]
+    )
 
 
 def repeated_segments(documents: DataFrame) -> dict[int, bytes]:
     """The compressed filter of lines seen in two documents or more; at most 16 MB before compression."""
     parts = documents.select("text").mapInArrow(_fill, "segment int, once binary, twice binary")
-    merged = parts.rdd.map(lambda r: (r[0], (bytes(r[1]), bytes(r[2])))).reduceByKey(_merge)
-    return dict(merged.mapValues(lambda x: x[1]).collect())
+    merged = parts.repartition("segment").mapInArrow(_merge, "segment int, twice binary")
+    return {row.segment: bytes(row.twice) for row in merged.collect()}
 
 
 def removed_lines(documents: DataFrame) -> DataFrame:
