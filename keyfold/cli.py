@@ -1,6 +1,6 @@
 """Command-line entry point, for ``spark-submit`` or ``python -m keyfold.cli``.
 
-``replicate`` keeps a keyed soft-delete table current from a change log::
+``replicate`` keeps a keyed table current from a change log::
 
     python -m keyfold.cli replicate \\
         --source /exports/customers --target /tables/customers \\
@@ -13,6 +13,11 @@
 Without ``--follow`` the query processes what is available and stops
 (``availableNow``); with it the query keeps running.  Rerunning with the
 same ``--checkpoint`` resumes after the last committed micro-batch.
+
+``--keep`` chooses the records: ``all`` (deleted keys stay, flagged), ``not-deleted``
+(delete records are skipped; six business columns) or ``changes`` (ops c, u and r only).
+``--expected-columns "id_numeric bigint, ..."`` fails a batch whose columns differ before
+it is written; the batch comes back after a restart.
 """
 
 from __future__ import annotations
@@ -22,9 +27,11 @@ import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from keyfold.functions.keys import register_sql_decoder
 from keyfold.plans.customers import decoded_changes, replica_rows
-from keyfold.plans.replication import REPLICA_SCHEMA
+from keyfold.plans.replication import BUSINESS_SCHEMA, REPLICA_SCHEMA, business_rows, by_op_rows
 from keyfold.sources.logs import LOG_SCHEMA, from_offsets, kafka_log, saved_start_offsets, stream_log
 from keyfold.streaming.replicator import Replicator, run_until_caught_up, start
 
@@ -32,7 +39,7 @@ from keyfold.streaming.replicator import Replicator, run_until_caught_up, start
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="keyfold")
     sub = p.add_subparsers(dest="command", required=True)
-    r = sub.add_parser("replicate", help="replicate a change log into a keyed soft-delete table")
+    r = sub.add_parser("replicate", help="replicate a change log into a keyed table")
     r.add_argument("--source", required=True, help="folder of Parquet log exports, or Kafka bootstrap servers")
     r.add_argument("--target", required=True, help="keyed table folder")
     r.add_argument("--checkpoint", required=True, help="streaming checkpoint folder (one per target)")
@@ -40,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--topic", help="Kafka topic (with --format kafka)")
     r.add_argument("--glob", help="file name pattern within --source (parquet)")
     r.add_argument("--envelope", choices=["wrapped", "bare"], default="wrapped")
+    r.add_argument("--keep", choices=["all", "not-deleted", "changes"], default="all", help="records to replicate")
+    r.add_argument("--expected-columns", help="columns that each batch must have, as DDL")
     r.add_argument("--starting", choices=["earliest", "latest"], default="earliest")
     r.add_argument("--max-files-per-trigger", type=int)
     r.add_argument("--max-offsets-per-trigger", type=int)
@@ -67,17 +76,28 @@ def replicate(spark: SparkSession, args: argparse.Namespace) -> Replicator:
                 reader = reader.option("pathGlobFilter", args.glob)
             starts = saved_start_offsets(spark, reader.parquet(args.source), f"{args.checkpoint}/start_offsets")
 
+    decoder = register_sql_decoder(spark, "decode_key") if args.keep == "changes" else None
+    schema = BUSINESS_SCHEMA if args.keep == "not-deleted" else REPLICA_SCHEMA
+    expected = None
+    if args.expected_columns:
+        expected = [(f.name, f.dataType.simpleString()) for f in T.StructType.fromDDL(args.expected_columns)]
+
     def prepare(batch: DataFrame) -> DataFrame:
         if starts is not None:
             batch = from_offsets(batch, starts)
+        if args.keep == "not-deleted":
+            return business_rows(batch, args.envelope)
+        if args.keep == "changes":
+            return by_op_rows(batch, decoder, args.envelope)
         return replica_rows(decoded_changes(batch, args.envelope))
 
     sink = Replicator(
         target=args.target,
         prepare=prepare,
-        keys=["id_numeric"],
-        schema=REPLICA_SCHEMA,
+        keys=schema.fieldNames()[:1],
+        schema=schema,
         identity=args.checkpoint,
+        expected_columns=expected,
         on_error=args.on_error,
         compact_every=args.compact_every,
     )

@@ -6,7 +6,6 @@ repeat identical rows at the same position.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +48,9 @@ def keyed_messages(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def duplicate_delivery_report(spark: SparkSession, tables: str) -> DataFrame:
     """Messages delivered more than once at different offsets (same partition, same bytes)."""
-    msgs = distinct_messages(log_table(spark, tables, spread=False)).filter(F.col("value").isNotNull())
-    groups = msgs.groupBy("partition", "value").agg(
+    log = log_table(spark, tables, spread=False).filter(F.col("value").isNotNull())
+    msgs = distinct_messages(log.withColumn("digest", F.sha2("value", 256)), ("digest",))  # no payload is shuffled
+    groups = msgs.groupBy("partition", "digest").agg(
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).alias("deliveries"),
@@ -59,15 +59,17 @@ def duplicate_delivery_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dedupe_replayed(log_df: DataFrame) -> DataFrame:
-    """Keep each message's first delivery; tombstones are all kept."""
-    msgs = distinct_messages(log_df, ("partition", "offset", "key", "value"))
+    """Keep each message's first delivery; tombstones are all kept.
+
+    Copies of a message at one position are deliveries of the same value, so one grouping removes them too.
+    """
     firsts = (
-        msgs.filter(F.col("value").isNotNull())
+        log_df.filter(F.col("value").isNotNull())
         .groupBy("partition", "value")
         .agg(F.min(F.struct("offset", "key")).alias("_first"))
         .select("partition", F.col("_first.offset").alias("offset"), F.col("_first.key").alias("key"), "value")
     )
-    tombstones = msgs.filter(F.col("value").isNull()).select("partition", "offset", "key", "value")
+    tombstones = distinct_messages(log_df.filter(F.col("value").isNull()), ("key", "value"))
     return firsts.unionByName(tombstones)
 
 
@@ -222,43 +224,38 @@ def quarantine_reason(types_col: str = "types", valid_col: str = "valid") -> Col
     )
 
 
-def split_bad_messages(log_df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(good, quarantine)``: messages that can be applied, and the others with a reason."""
-    cols = ["partition", "offset", "key", "value", "topic", "timestamp"]
+def tag_bad_messages(log_df: DataFrame) -> DataFrame:
+    """``partition, offset, value, reason``: why a message can't be applied, or NULL if it can."""
+    cols = ["partition", "offset", "value"]
     msgs = distinct_messages(log_df, cols)
     doc = parse_once(msgs, J.variant_of(value_text("value")), cols, "_v")
     doc = doc.select(*cols, J.is_object(F.col("_v")).alias("valid"), J.member(F.col("_v"), "payload").alias("_p"))
     payload = parse_once(doc, F.col("_p"), [*cols, "valid"], "payload")
     typed = parse_once(payload, field_types(), [*cols, "valid"], "types")
-    tagged = parse_once(typed, quarantine_reason(), cols, "reason")
-    bad = tagged.filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", value_text("value").alias("raw_value")
-    )
-    good = tagged.filter(F.col("reason").isNull()).drop("reason")
-    return good, bad
+    return parse_once(typed, quarantine_reason(), cols, "reason")
 
 
 def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine change messages that cannot be applied, with the first reason that applies.
 
-    The quarantine is written as a table (and returned); the good messages
-    are upserted into a soft-delete keyed table next to it.
+    The log is tagged once and written in two parts. The quarantine is one (and
+    is returned); the other, the good messages, is upserted into a soft-delete
+    keyed table next to it.
     """
     from keyfold.plans.replication import REPLICA_SCHEMA, soft_delete_rows
     from keyfold.sinks import keyed_table
 
-    good, bad = split_bad_messages(log_table(spark, tables, spread=False))
-    # both outputs come from one tagging pass, kept for the two writes only
-    good = good.select("partition", "offset", "value").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        work = run_folder(spark, "quarantine_bad_messages")
-        bad.write.mode("overwrite").parquet(f"{work}/quarantine")
-        replica = f"{work}/customers"
-        keyed_table.create_keyed_table(spark, replica, REPLICA_SCHEMA, ["id_numeric"], 3, write_empty=False)
-        keyed_table.upsert_batch(spark, soft_delete_rows(good), replica, 1)
-    finally:
-        good.unpersist()
-    return spark.read.parquet(f"{work}/quarantine")
+    work = run_folder(spark, "quarantine_bad_messages")
+    tagged = tag_bad_messages(log_table(spark, tables, spread=False))
+    tagged = tagged.withColumn("quarantined", F.col("reason").isNotNull())
+    tagged.write.partitionBy("quarantined").parquet(f"{work}/messages")
+    messages = spark.read.schema(tagged.schema).parquet(f"{work}/messages")
+    replica = f"{work}/customers"
+    keyed_table.create_keyed_table(spark, replica, REPLICA_SCHEMA, ["id_numeric"], 3, write_empty=False)
+    keyed_table.upsert_batch(spark, soft_delete_rows(messages.filter(~F.col("quarantined"))), replica, 1)
+    return messages.filter("quarantined").select(
+        "partition", "offset", "reason", value_text("value").alias("raw_value")
+    )
 
 
 # ------------------------------------------------ expected results as DuckDB SQL

@@ -83,19 +83,19 @@ def soft_delete_replica(log: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["id_numeric"], LOG_ORDER, REPLICA_COLUMNS[1:])
 
 
-def business_rows(log: DataFrame) -> DataFrame:
+def business_rows(log: DataFrame, envelope: str = "wrapped") -> DataFrame:
     """Non-delete records as six business columns (``ID`` = decoded key).
 
     A record is kept when ``__deleted`` is present and not exactly ``true``:
     a NULL flag is dropped, other spellings such as ``TRUE`` are kept.
     """
-    parsed = decoded_changes(log).filter(F.col("__deleted") != F.lit("true"))
+    parsed = decoded_changes(log, envelope).filter(F.col("__deleted") != F.lit("true"))
     return parsed.select(F.col("id_numeric").alias("ID"), *BUSINESS, *LOG_ORDER)
 
 
-def by_op_rows(log: DataFrame, decoder: str = "decode_key") -> DataFrame:
-    """Bare records with op ``c``, ``u`` or ``r``, keyed by the SQL decoder ``decoder``."""
-    parsed = parse_changes(log, record_schema(), "bare", keep=LOG_ORDER)
+def by_op_rows(log: DataFrame, decoder: str = "decode_key", envelope: str = "bare") -> DataFrame:
+    """Records with op ``c``, ``u`` or ``r``, keyed by the SQL decoder ``decoder``."""
+    parsed = parse_changes(log, record_schema(), envelope, keep=LOG_ORDER)
     kept = parsed.filter(F.col("__op").isin("c", "u", "r"))
     return kept.selectExpr(
         f"{decoder}(ID.value) AS id_numeric",
@@ -239,8 +239,8 @@ def replicate_by_source_time(spark: SparkSession, tables: str) -> DataFrame:
 def merge_log_into_replica(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert the whole change log into the existing ``customer_replica`` table.
 
-    The existing table becomes the base write of a keyed table and the log
-    is upserted over it (log rows always win); the merged table is read back.
+    The existing rows have no log position, so log rows always win over them.
+    Both are aggregated together, written once as a keyed table and read back.
     """
     work = run_folder(spark, "merge_log_into_replica")
     target = f"{work}/customers"
@@ -248,9 +248,8 @@ def merge_log_into_replica(spark: SparkSession, tables: str) -> DataFrame:
     existing = table(spark, tables, "customer_replica").select(
         *REPLICA_COLUMNS, F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("int").alias("partition")
     )
-    keyed_table.upsert_batch(spark, existing, target, 0)
     rows = soft_delete_rows(log_table(spark, tables)).filter(F.col("id_numeric").isNotNull())
-    keyed_table.upsert_batch(spark, rows, target, 1)
+    keyed_table.upsert_batch(spark, existing.unionByName(rows), target, 1)
     return keyed_table.read_keyed_table(spark, target)
 
 

@@ -27,8 +27,13 @@ log = logging.getLogger("keyfold.schemas")
 
 
 def sample_messages_frame(log_df: DataFrame, n: int = 100) -> DataFrame:
-    """The first ``n`` distinct messages of a log, by offset then partition."""
-    return distinct_messages(log_df, ("partition", "offset", "value")).orderBy("offset", "partition").limit(n)
+    """The first ``n`` distinct messages of a log, by offset then partition.
+
+    Only positions are shuffled to find them; then the values of those ``n`` are fetched.
+    """
+    first = log_df.select("partition", "offset").distinct().orderBy("offset", "partition").limit(n)
+    found = log_df.select("partition", "offset", "value").join(F.broadcast(first), ["partition", "offset"])
+    return distinct_messages(found).orderBy("offset", "partition")
 
 
 def sample_messages(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:

@@ -5,7 +5,7 @@ import io
 import os
 import re
 
-from keyfold.plans import full_images, history, log_health, replication
+from keyfold.plans import full_images, history, log_health, replication, schemas
 
 
 def _plan(df) -> str:
@@ -70,3 +70,10 @@ def test_no_python_udfs_anywhere(spark, tables):
                 text = open(os.path.join(dirpath, f)).read()
                 assert "@F.udf" not in text and "pandas_udf" not in text and "F.udf(" not in text, f
     assert inspect.isfunction(replication.soft_delete_replica)
+
+
+def test_repeats_and_samples_are_found_without_shuffling_values(spark, tables):
+    for df in [log_health.duplicate_delivery_report(spark, tables), schemas.sample_messages(spark, tables)]:
+        plan = _plan(df)
+        assert "hashpartitioning(partition" in plan
+        assert not re.search(r"hashpartitioning\([^)]*value", plan), plan
