@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def infer_json_schema(spark: SparkSession, texts: DataFrame, folder: str) -> T.StructType:
+def _plain_type(t: T.DataType) -> T.DataType:
+    """The JSON reader's type for a type found in variants."""
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _plain_type(f.dataType)) for f in t])
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_plain_type(t.elementType))
+    if isinstance(t, T.DecimalType):
+        return T.DoubleType()
+    return T.StringType() if isinstance(t, (T.NullType, T.VariantType)) else t
+
+
+def infer_json_schema(texts: DataFrame) -> T.StructType:
     """One JSON schema merged over every row of the one-column frame ``texts``.
 
-    The texts are staged once as text files in ``folder`` and inferred by
-    Spark's distributed JSON inference: integers become ``bigint``, other
-    numbers ``double`` (mixed integer and double widen to ``double``),
+    Each task merges the types of its own messages, and only the merged types travel: integers
+    become ``bigint``, other numbers ``double`` (mixed integer and double widen to ``double``),
     ``true``/``false`` ``boolean``, text ``string``, a field that is only
     ever null ``string``, and other conflicts ``string``.  Objects become
     structs, merged field by field.  Values that are not JSON objects are
     ignored.
     """
-    col = texts.columns[0]
-    objects = texts.select(
-        F.regexp_replace(F.col(col), "[\\r\\n]+", " ").alias("value")
-    ).filter(F.col("value").rlike("^\\s*\\{"))
-    objects.write.mode("overwrite").text(folder)
-    return spark.read.option("mode", "DROPMALFORMED").json(folder).schema
+    document = texts.select(F.explode(F.array(F.try_parse_json(texts.columns[0]))).alias("v"))
+    objects = document.filter(F.schema_of_variant("v").startswith("OBJECT"))
+    found = objects.agg(F.schema_of_variant_agg("v")).first()[0]
+    # the word OBJECT stands for STRUCT, but not inside quoted names
+    ddl = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], found)
+    merged = T.StructType.fromDDL(f"document {ddl}")["document"].dataType
+    return _plain_type(merged) if isinstance(merged, T.StructType) else T.StructType()
 
 
 def infer_single_schema(spark: SparkSession, text: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyfold.plans import sql_common as S
 from keyfold.plans.customers import LOG_ORDER, decoded_changes, distinct_messages, is_true, log_table, table
 from keyfold.session import run_folder
-from keyfold.sources.batches import assign_batches, batch_ids
+from keyfold.sources.batches import assign_batches, assign_commits, batch_ids
 from keyfold.streaming.replay import replay_recorded_batches
 
 log = logging.getLogger("keyfold.batches")
@@ -157,8 +157,8 @@ def batch_row_estimate(
 
     def estimate(batch: DataFrame, batch_id: int) -> None:
         try:
-            n = batch.rdd.countApprox(timeout_ms, confidence)
-            estimates.append((batch_id, int(n), "ok"))
+            partial = batch._jdf.toJavaRDD().countApprox(timeout_ms, confidence)  # counts in the JVM; no row goes to Python
+            estimates.append((batch_id, round(partial.initialValue().mean()), "ok"))
         except Exception as exc:  # an estimate must never stop the stream
             log.warning("row estimate of batch %s failed: %s", batch_id, exc)
             estimates.append((batch_id, None, "failed"))
@@ -183,6 +183,41 @@ def skip_empty_batch(spark: SparkSession, tables: str, checkpoint: str = FLAGSHI
     return spark.createDataFrame(rows, "batch_id bigint, status string, rows_received bigint, rows_written bigint")
 
 
+#: Where the change record of each log says when the source committed it.
+SOURCE_TIME = {"change_log": "payload.__source_ts_ms", "bare_log": "__source_ts_ms", "after_log": "payload.source.ts_ms"}
+
+
+def _source_times(log_df: DataFrame, path: str) -> DataFrame:
+    """The position of each message and its source time in epoch milliseconds; null if it has none."""
+    schema = "bigint"
+    for name in reversed(path.split(".")):
+        schema = f"struct<`{name}`: {schema}>"
+    time = F.from_json(F.col("value").cast("string"), schema)
+    for name in path.split("."):
+        time = time.getField(name)
+    return log_df.select("topic", "partition", "offset", time.alias("source_ms"))
+
+
+def commit_delay_by_batch(spark: SparkSession, tables: str) -> DataFrame:
+    """For each recorded batch of every query: how long its changes had waited since the source committed them."""
+    ranges = table(spark, tables, "offset_ranges")
+    logs = [_source_times(log_table(spark, tables, name), path) for name, path in SOURCE_TIME.items()]
+    messages = logs[0].union(logs[1]).union(logs[2]).dropDuplicates(["topic", "partition", "offset"])
+    delay = F.unix_millis("committed_at") - F.col("source_ms")
+    counted = (
+        assign_commits(messages, ranges)
+        .groupBy("checkpoint", "batch_id")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count("source_ms").alias("timed"),
+            F.max(delay).alias("max_delay_ms"),
+            F.avg(delay).alias("avg_delay_ms"),
+        )
+    )
+    found = ranges.select("checkpoint", "batch_id").distinct().join(counted, ["checkpoint", "batch_id"], "left")
+    return found.fillna(0, ["messages", "timed"])
+
+
 # ------------------------------------------------ expected results as DuckDB SQL
 
 _IDS = "SELECT DISTINCT batch_id FROM offset_ranges WHERE checkpoint = 'replica_soft_delete'"
@@ -244,3 +279,20 @@ LEFT JOIN (
    AND l."offset" >= r.start_offset AND l."offset" < r.end_offset
   JOIN ({S.flat_changes()}) c ON c.part = l."partition" AND c.off = l."offset"
   GROUP BY r.batch_id) c USING (batch_id)"""
+
+
+def _timed(log_name: str, path: str) -> str:
+    return f"""SELECT l.topic, d.part, d.off, {S.integer_field('d.v', path)} AS source_ms
+    FROM ({S.distinct_docs(log_name)}) d, (SELECT any_value(topic) AS topic FROM {log_name}) l"""
+
+
+COMMIT_DELAY_SQL = f"""
+WITH m AS ({_timed('change_log', '$.payload.__source_ts_ms')} UNION ALL {_timed('bare_log', '$.__source_ts_ms')}
+           UNION ALL {_timed('after_log', '$.payload.source.ts_ms')}),
+waits AS (
+  SELECT r.checkpoint, r.batch_id, m.off, source_ms, floor(epoch_us(r.committed_at) / 1000)::BIGINT - source_ms AS delay
+  FROM offset_ranges r LEFT JOIN m
+    ON m.topic = r.topic AND m.part = r."partition" AND m.off >= r.start_offset AND m.off < r.end_offset)
+SELECT checkpoint, batch_id, count(off) AS messages, count(source_ms) AS timed,
+       max(delay) AS max_delay_ms, avg(delay) AS avg_delay_ms
+FROM waits GROUP BY ALL"""

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from keyfold.functions.keys import register_sql_decoder
 from keyfold.functions.records import parse_changes, record_schema
 from keyfold.operators.latest import latest_per_key
-from keyfold.operators.schema_check import SchemaMismatch
 from keyfold.plans import sql_common as S
 from keyfold.plans.customers import (
     BUSINESS,
@@ -38,7 +37,7 @@ from keyfold.session import run_folder
 from keyfold.sinks import keyed_table
 from keyfold.sources.batches import assign_batches, batch_ids
 from keyfold.sources.logs import stream_log
-from keyfold.streaming.replay import replay_recorded_batches
+from keyfold.streaming.replay import replay_recorded_batches, stream_recorded_batches
 from keyfold.streaming.replicator import Replicator, run_until_caught_up
 
 log = logging.getLogger("keyfold.replication")
@@ -104,12 +103,15 @@ def by_op_rows(log: DataFrame, decoder: str = "decode_key", envelope: str = "bar
     )
 
 
-def hard_delete_replica(log: DataFrame) -> DataFrame:
-    """Latest record per key, without keys whose latest record is a delete."""
-    rows = soft_delete_rows(log).filter(F.col("id_numeric").isNotNull())
-    latest = latest_per_key(rows, ["id_numeric"], LOG_ORDER, REPLICA_COLUMNS[1:])
-    deleted = latest["__op"].eqNullSafe(F.lit("d")) | is_true(latest["__deleted"])
-    return latest.filter(~deleted).select(*REPLICA_COLUMNS[:6])
+def hard_delete_rows(log: DataFrame) -> DataFrame:
+    """Rows of six columns for the keyed table; a delete marks its key as removed and carries no values.
+
+    A delete is a record with op ``d`` or ``__deleted`` exactly ``true``.
+    """
+    rows = soft_delete_rows(log)
+    removed = F.col("__op").eqNullSafe(F.lit("d")) | is_true("__deleted")
+    values = [F.when(~removed, F.col(c)).alias(c) for c in REPLICA_COLUMNS[1:6]]
+    return rows.select("id_numeric", *values, removed.alias(keyed_table.REMOVED_COL), *LOG_ORDER)
 
 
 def source_time_replica(log: DataFrame) -> DataFrame:
@@ -227,8 +229,18 @@ def deleted_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def replicate_hard_delete(spark: SparkSession, tables: str) -> DataFrame:
-    """Replica where a delete removes the key; a later insert brings it back."""
-    return hard_delete_replica(log_table(spark, tables))
+    """Stream the log into a table from which a delete removes the key; a later insert brings it back."""
+    work = run_folder(spark, "replicate_hard_delete")
+    checkpoint = f"{work}/checkpoints/customers"
+    sink = Replicator(
+        target=f"{work}/customers",
+        prepare=hard_delete_rows,
+        keys=["id_numeric"],
+        schema=T.StructType(REPLICA_SCHEMA.fields[:6]),
+        identity=checkpoint,
+    )
+    run_until_caught_up(stream_log(spark, tables, "change_log.parquet"), sink, checkpoint)
+    return keyed_table.read_keyed_table(spark, sink.target)
 
 
 def replicate_by_source_time(spark: SparkSession, tables: str) -> DataFrame:
@@ -317,26 +329,39 @@ def replicate_with_compaction(
     return keyed_table.read_keyed_table(spark, sink.target)
 
 
+def _stream_batches_into_table(
+    spark: SparkSession, tables: str, checkpoint: str, work: str, **replicator_options
+) -> Replicator:
+    """Run the recorded batches as a stream with a checkpoint of its own, into the table ``<work>/customers``."""
+    sink = Replicator(
+        target=f"{work}/customers",
+        prepare=soft_delete_rows,
+        keys=["id_numeric"],
+        schema=REPLICA_SCHEMA,
+        identity=f"{work}/checkpoint",
+        **replicator_options,
+    )
+    ranges = table(spark, tables, "offset_ranges")
+    stream_recorded_batches(spark, log_table(spark, tables), ranges, checkpoint, work, sink, f"{work}/checkpoint")
+    return sink
+
+
 def continue_on_error(
     spark: SparkSession, tables: str, checkpoint: str = "replica_soft_delete", failing_batch: int | None = None
 ) -> DataFrame:
-    """Soft-delete replication that logs a failed batch write and goes on.
+    """Soft-delete replication that logs a failed batch write, commits the batch and goes on.
 
     The write of ``failing_batch`` (default: the run's third batch) fails;
     the replicator logs it, records the lost batch and its row count, and the
-    remaining batches are applied.
+    remaining batches are applied. A restart does not bring the lost batch back.
     """
-    ranges = table(spark, tables, "offset_ranges")
-    if failing_batch is None:
-        ids = [r[0] for r in batch_ids(ranges, checkpoint).orderBy("batch_id").limit(3).collect()]
-        failing_batch = ids[-1]
+    ids = [r[0] for r in batch_ids(table(spark, tables, "offset_ranges"), checkpoint).orderBy("batch_id").collect()]
+    number = ids.index(failing_batch) if failing_batch is not None else 2
     work = run_folder(spark, "continue_on_error")
-    sink = _replay_into_table(
-        spark, tables, checkpoint, work, on_error="continue", fail_batches=[failing_batch]
-    )
+    sink = _stream_batches_into_table(spark, tables, checkpoint, work, on_error="continue", fail_batches=[number])
     for r in sink.reports:
         if r.status == "lost":
-            log.warning("lost batch %s with %s rows", r.batch_id, r.received)
+            log.warning("lost batch %s with %s rows", ids[r.batch_id], r.received)
     return keyed_table.read_keyed_table(spark, sink.target)
 
 
@@ -361,8 +386,9 @@ def replicate_guarded(
 
     Fails at start when the log has no message to sample.  Each non-empty
     batch's ``(name, type)`` set is compared with the target's before the
-    write; a mismatch fails the batch (listing both sides), leaving it
-    uncommitted, and the table keeps the batches written before it.
+    write. A mismatch raises an error that lists both sides: the query ends, the
+    batch stays uncommitted and comes back after a restart, and the table keeps
+    the batches written before it. So it is with a failed write.
     """
     from keyfold.plans.schemas import sample_messages_frame
 
@@ -370,11 +396,8 @@ def replicate_guarded(
         raise RuntimeError("the change log holds no message to sample")
     expected = target_layout(spark, tables, target_table)
     work = run_folder(spark, "replicate_guarded")
-    try:
-        _replay_into_table(spark, tables, checkpoint, work, expected_columns=expected)
-    except SchemaMismatch as mismatch:
-        log.error("replication stopped: %s", mismatch)
-    return keyed_table.read_keyed_table(spark, f"{work}/customers")
+    sink = _stream_batches_into_table(spark, tables, checkpoint, work, expected_columns=expected)
+    return keyed_table.read_keyed_table(spark, sink.target)
 
 
 def upsert_whole_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -444,6 +467,25 @@ def changed_rows_last_batch(spark: SparkSession, tables: str, checkpoint: str =
     return keyed_table.lookup(spark, target, keys)
 
 
+def changed_rows_since_batch(
+    spark: SparkSession, tables: str, batch: int | None = None, checkpoint: str = "replica_soft_delete"
+) -> DataFrame:
+    """Export the current rows of all keys that changed after micro-batch ``batch`` (default: the run's second).
+
+    Deleted keys are exported too, with their flag. Only what the run has read counts. One
+    aggregation finds each key's latest row together with the last batch that touched it.
+    """
+    ranges = table(spark, tables, "offset_ranges")
+    after = F.lit(batch) if batch is not None else _nth_batch(ranges, checkpoint, 2)
+    tagged = assign_batches(log_table(spark, tables), ranges, checkpoint)
+    rows = replica_rows(decoded_changes(tagged, keep=[*LOG_ORDER, "batch_id"]), keep=[*LOG_ORDER, "batch_id"])
+    values = F.max_by(F.struct(*REPLICA_COLUMNS[1:]), F.struct(*LOG_ORDER)).alias("row")
+    latest = rows.filter(F.col("id_numeric").isNotNull()).groupBy("id_numeric").agg(values, F.max("batch_id").alias("last"))
+    export = f"{run_folder(spark, 'changed_rows_since_batch')}/changed_customers"
+    latest.filter(F.col("last") > after).select("id_numeric", "row.*").write.parquet(export)
+    return spark.read.parquet(export)
+
+
 # ------------------------------------------------ expected results as DuckDB SQL
 # DuckDB statements of what the jobs above return, over the raw tables.
 
@@ -501,6 +543,14 @@ SELECT * FROM log_rows
 UNION ALL
 SELECT * FROM customer_replica r WHERE r.id_numeric NOT IN (SELECT id_numeric FROM log_rows)"""
 
+CHANGED_ROWS_SINCE_SECOND_BATCH_SQL = f"""
+WITH read_rows AS (SELECT * FROM ({S.batches_of('replica_soft_delete')}))
+SELECT {S.REPLICA_SELECT} FROM ({S.latest_by_key('SELECT * FROM read_rows')})
+WHERE id_numeric IN (
+  SELECT id_numeric FROM read_rows
+  WHERE batch_id > (SELECT batch_id FROM (SELECT DISTINCT batch_id FROM offset_ranges
+                     WHERE checkpoint = 'replica_soft_delete') ORDER BY batch_id LIMIT 1 OFFSET 1))"""
+
 EXISTING_TABLE_SQL = "SELECT * FROM customer_replica"
 
 CHANGED_ROWS_LAST_BATCH_SQL = f"""

@@ -42,15 +42,14 @@ def sample_messages(spark: SparkSession, tables: str, n: int = 100) -> DataFrame
     return s.select("partition", "offset", value_text("value").alias("json_str"))
 
 
-def inferred_log_schema(spark: SparkSession, log_df: DataFrame, name: str) -> T.StructType:
+def inferred_log_schema(log_df: DataFrame) -> T.StructType:
     """JSON schema merged over every message of a log."""
-    texts = log_df.filter(F.col("value").isNotNull()).select(value_text("value").alias("t"))
-    return infer_json_schema(spark, texts, f"{run_folder(spark, name)}/texts")
+    return infer_json_schema(log_df.select(value_text("value").alias("t")))
 
 
 def infer_schema_full_log(spark: SparkSession, tables: str) -> DataFrame:
     """One merged schema over every message of the full-envelope log, one row per leaf."""
-    schema = inferred_log_schema(spark, log_table(spark, tables, "after_log", spread=False), "infer_schema")
+    schema = inferred_log_schema(log_table(spark, tables, "after_log"))
     log.info("inferred schema:\n%s", schema.treeString())
     rows = leaf_fields(schema)
     return spark.createDataFrame(rows, "field_path string, data_type string")
@@ -97,10 +96,7 @@ def inspect_inferred(spark: SparkSession, tables: str, sample_size: int = 100, r
     from keyfold.streaming.console import print_changes
 
     log_df = log_table(spark, tables, "after_log", spread=False)
-    sample = sample_messages_frame(log_df, sample_size).filter(F.col("value").isNotNull())
-    schema = infer_json_schema(
-        spark, sample.select(value_text("value").alias("t")), f"{run_folder(spark, 'inspect_inferred')}/sample"
-    )
+    schema = inferred_log_schema(sample_messages_frame(log_df, sample_size))
     print(schema.treeString())
     after = field_of(schema, "payload.after")
     if not isinstance(after, T.StructType):

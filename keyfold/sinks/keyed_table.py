@@ -21,6 +21,8 @@ exactly-once table.  Rows are hash-partitioned into ``bucket`` folders by
 
 Reading keeps, per key, the row with the greatest ordering value (by default
 the log position ``(offset, partition)``), ties broken by the later write.
+A row with a true ``_removed`` marks its key as deleted: a key whose latest row
+is such a mark is not in the table, until a newer row brings it back.
 :func:`compact` writes that result as a single write to a new location,
 which bounds read cost as history grows.
 """
@@ -41,7 +43,8 @@ from keyfold.operators.latest import latest_per_key
 ORDER_COL = "_order"
 SEQ_COL = "write_seq"
 BUCKET_COL = "bucket"
-HIDDEN = (ORDER_COL, SEQ_COL, BUCKET_COL)
+REMOVED_COL = "_removed"
+HIDDEN = (ORDER_COL, SEQ_COL, BUCKET_COL, REMOVED_COL)
 
 
 class TableIdentityError(RuntimeError):
@@ -171,6 +174,26 @@ def ensure_table(
     return meta
 
 
+def _staged(batch: DataFrame, meta: dict, allow_null_keys: bool = False) -> DataFrame:
+    """The latest row per key of ``batch``, with the columns that the table stores."""
+    keys = meta["keys"]
+    schema = T.StructType.fromJson(json.loads(meta["schema"]))
+    order = T.StructType.fromJson(json.loads(meta["order"]))
+    fail = F.raise_error(F.lit("NULL key in a keyed-table write"))
+    staged = batch.select(
+        *[
+            (F.coalesce(F.col(f.name), fail) if f.name in keys and not allow_null_keys else F.col(f.name))
+            .cast(f.dataType)
+            .alias(f.name)
+            for f in schema.fields
+        ],
+        F.struct(*[F.col(o.name).cast(o.dataType).alias(o.name) for o in order.fields]).alias(ORDER_COL),
+        (F.col(REMOVED_COL) if REMOVED_COL in batch.columns else F.lit(None)).cast("boolean").alias(REMOVED_COL),
+    )
+    latest = latest_per_key(staged, keys, [ORDER_COL], [c for c in staged.columns if c not in keys])
+    return latest.withColumn(BUCKET_COL, bucket_of(keys, meta["buckets"]))
+
+
 def upsert_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -178,33 +201,26 @@ def upsert_batch(
     write_seq: int,
     allow_null_keys: bool = False,
     meta: dict | None = None,
-) -> None:
-    """Write one batch into the table at ``path``, as write number ``write_seq``.
+) -> str:
+    """Write one batch into the table at ``path``, as write number ``write_seq``; returns the folder written.
 
-    ``batch`` holds the table's columns plus its ordering columns; only the
-    latest row per key is written.  A NULL key fails the write unless
+    ``batch`` holds the table's columns plus its ordering columns, and may hold
+    ``_removed``; only the latest row per key is written.  A NULL key fails the write unless
     ``allow_null_keys`` (for tables where NULL is a key value of its own):
     filter (and count) such rows before.  ``meta`` (as returned by
     :func:`ensure_table`) saves reading the table description again.
     """
     meta = meta or table_meta(spark, path)
-    keys, buckets = meta["keys"], meta["buckets"]
-    schema = T.StructType.fromJson(json.loads(meta["schema"]))
-    order = T.StructType.fromJson(json.loads(meta["order"]))
-    columns = schema.fieldNames()
-    fail = F.raise_error(F.lit("NULL key in a keyed-table write"))
-    staged = batch.select(
-        *[
-            (F.coalesce(F.col(f.name), fail) if f.name in keys and not allow_null_keys else F.col(f.name))
-            .cast(f.dataType)
-            .alias(f.name)
-            for f in schema.fields
-        ],
-        F.struct(*[F.col(o.name).cast(o.dataType).alias(o.name) for o in order.fields]).alias(ORDER_COL),
-    )
-    latest = latest_per_key(staged, keys, [ORDER_COL], [c for c in columns if c not in keys] + [ORDER_COL])
-    latest = latest.withColumn(BUCKET_COL, bucket_of(keys, buckets))
-    latest.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(f"{path}/{meta['data']}/{SEQ_COL}={int(write_seq)}")
+    latest = _staged(batch, meta, allow_null_keys)
+    folder = f"{path}/{meta['data']}/{SEQ_COL}={int(write_seq)}"
+    latest.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(folder)
+    return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote itself and that no description names any more."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def _nullable(t: T.StructType) -> T.StructType:
@@ -218,6 +234,7 @@ def _stored_schema(meta: dict) -> T.StructType:
         _nullable(schema).fields
         + [
             T.StructField(ORDER_COL, order, True),
+            T.StructField(REMOVED_COL, T.BooleanType(), True),
             T.StructField(SEQ_COL, T.LongType(), True),
             T.StructField(BUCKET_COL, T.IntegerType(), True),
         ]
@@ -246,19 +263,22 @@ def _all_rows(spark: SparkSession, path: str, meta: dict) -> DataFrame:
     return compacted.unionByName(raw.filter(F.col(SEQ_COL) > F.lit(upto)))
 
 
+def _latest_rows(rows: DataFrame, meta: dict) -> DataFrame:
+    """The latest of the stored ``rows`` of each key, marks of removed keys included."""
+    names = T.StructType.fromJson(json.loads(meta["schema"])).fieldNames()
+    values = [n for n in names if n not in meta["keys"]] + [ORDER_COL, REMOVED_COL]
+    return latest_per_key(rows, meta["keys"], [ORDER_COL, SEQ_COL], values).select(*names, ORDER_COL, REMOVED_COL)
+
+
+def _present(latest: DataFrame) -> DataFrame:
+    return latest.filter(~F.coalesce(REMOVED_COL, F.lit(False))).drop(REMOVED_COL)
+
+
 def read_keyed_table(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
     """Current rows of a keyed table: the latest row per key over all writes."""
     meta = table_meta(spark, path)
-    keys = meta["keys"]
-    schema = T.StructType.fromJson(json.loads(meta["schema"]))
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = latest_per_key(
-        _all_rows(spark, path, meta), keys, [ORDER_COL, SEQ_COL], values + ([ORDER_COL] if with_order else [])
-    )
-    cols = [F.col(f.name) for f in schema.fields]
-    if with_order:
-        cols.append(F.col(ORDER_COL))
-    return latest.select(*cols)
+    current = _present(_latest_rows(_all_rows(spark, path, meta), meta))
+    return current if with_order else current.drop(ORDER_COL)
 
 
 def lookup(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
@@ -273,37 +293,54 @@ def lookup(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
     """
     meta = table_meta(spark, path)
     key_cols = meta["keys"]
-    schema = T.StructType.fromJson(json.loads(meta["schema"]))
     wanted = keys.select(*key_cols).distinct().withColumn(BUCKET_COL, bucket_of(key_cols, meta["buckets"]))
     buckets = [r[0] for r in wanted.select(BUCKET_COL).distinct().collect()]
     stored = _all_rows(spark, path, meta).filter(F.col(BUCKET_COL).isin(buckets))
     rows = stored.join(wanted, [BUCKET_COL, *key_cols], "left_semi")
-    values = [f.name for f in schema.fields if f.name not in key_cols]
-    latest = latest_per_key(rows, key_cols, [ORDER_COL, SEQ_COL], values)
-    return latest.select(*[F.col(f.name) for f in schema.fields])
+    return _present(_latest_rows(rows, meta)).drop(ORDER_COL)
 
 
-def compact_in_place(spark: SparkSession, path: str, upto: int) -> dict:
+def compact_in_place(spark: SparkSession, path: str, upto: int, older: DataFrame | None = None) -> dict:
     """Fold writes up to ``upto`` into a new compacted base of the same table.
 
     The base is written to a new folder and only then recorded in the table
     description, so readers switch to it at once, and doing it again after a
     failure never touches the base in use.  Writes after
     ``upto`` stay where they are and are applied on top of the base.
+    ``older`` adds staged rows that lie before all writes.
     Returns the new table description.
     """
     meta = table_meta(spark, path)
-    schema = T.StructType.fromJson(json.loads(meta["schema"]))
     rows = _all_rows(spark, path, meta).filter(F.col(SEQ_COL) <= F.lit(int(upto)))
-    values = [f.name for f in schema.fields if f.name not in meta["keys"]]
-    current = latest_per_key(rows, meta["keys"], [ORDER_COL, SEQ_COL], values + [ORDER_COL])
+    if older is not None:
+        rows = rows.unionByName(older.withColumn(SEQ_COL, F.lit(-1).cast("bigint")))
     folder = _new_folder(f"base/upto-{int(upto)}")
-    current.withColumn(BUCKET_COL, bucket_of(meta["keys"], meta["buckets"])).select(
-        *schema.fieldNames(), ORDER_COL, BUCKET_COL
-    ).write.partitionBy(BUCKET_COL).parquet(f"{path}/{folder}")
+    current = _latest_rows(rows, meta).withColumn(BUCKET_COL, bucket_of(meta["keys"], meta["buckets"]))
+    current.write.partitionBy(BUCKET_COL).parquet(f"{path}/{folder}")
     return _write_meta(spark, path, dict(meta, base={"folder": folder, "upto": int(upto)}))
 
 
+def backfill(spark: SparkSession, path: str, batch: DataFrame) -> bool:
+    """Add rows that the table's writer never read, where the table has no newer row of their key.
+
+    ``batch`` is as for :func:`upsert_batch`.  The rows go into a new base of the table, beneath
+    the writes that come after it, so a running writer is not disturbed.  Returns whether anything
+    had to change; filling again with the same rows changes nothing and writes nothing.
+    """
+    meta = table_meta(spark, path)
+    stored = _all_rows(spark, path, meta)
+    names = [F.col(k).alias(f"_have_{k}") for k in meta["keys"]]
+    have = _latest_rows(stored, meta).select(*names, F.col(ORDER_COL).alias("_have"))
+    staged = _staged(batch, meta)
+    same_key = [F.col(k).eqNullSafe(F.col(f"_have_{k}")) for k in meta["keys"]]
+    missing = staged.join(have, same_key, "left").filter(F.col("_have").isNull() | (F.col("_have") < F.col(ORDER_COL)))
+    if missing.isEmpty():
+        return False
+    last = stored.agg(F.max(SEQ_COL)).first()[0]
+    compact_in_place(spark, path, last or 0, missing.select(*staged.columns))
+    return True
+
+
 def compact(spark: SparkSession, source: str, target: str) -> None:
     """Write the current rows of ``source`` to ``target`` as a single write.
 
@@ -311,10 +348,9 @@ def compact(spark: SparkSession, source: str, target: str) -> None:
     writer that owns ``source`` can continue on ``target``.
     """
     meta = table_meta(spark, source)
-    schema = T.StructType.fromJson(json.loads(meta["schema"]))
-    current = read_keyed_table(spark, source, with_order=True)
+    current = _latest_rows(_all_rows(spark, source, meta), meta)
     data = _new_folder("data")
     read_layout(spark, source).write.mode("overwrite").parquet(f"{target}/_layout")
     out = current.withColumn(BUCKET_COL, bucket_of(meta["keys"], meta["buckets"]))
-    out.select(*schema.fieldNames(), ORDER_COL, BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(f"{target}/{data}/{SEQ_COL}=0")
+    out.write.partitionBy(BUCKET_COL).parquet(f"{target}/{data}/{SEQ_COL}=0")
     _write_meta(spark, target, {k: v for k, v in meta.items() if k != "base"} | {"data": data})

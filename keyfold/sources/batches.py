@@ -33,18 +33,10 @@ def batch_ids(ranges: DataFrame, checkpoint: str) -> DataFrame:
     return checkpoint_ranges(ranges, checkpoint).select("batch_id").distinct()
 
 
-def assign_batches(
-    log: DataFrame,
-    ranges: DataFrame,
-    checkpoint: str,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
-) -> DataFrame:
-    """Messages of ``log`` that a checkpoint read, with their ``batch_id``.
-
-    Messages outside every range of the checkpoint are not returned.
-    """
+def _join_ranges(log: DataFrame, ranges: DataFrame, keep: list[str], how: str, bucket_width: int) -> DataFrame:
+    """``log`` joined with the ranges that its messages fall into; ``keep`` names columns of ``ranges`` to keep."""
     w = F.lit(bucket_width).cast("bigint")
-    r = checkpoint_ranges(ranges, checkpoint).filter(F.col("end_offset") > F.col("start_offset"))
+    r = ranges.filter(F.col("end_offset") > F.col("start_offset"))
     r = r.withColumn(
         "_bucket",
         F.explode(
@@ -57,7 +49,7 @@ def assign_batches(
         F.col("topic").alias("_r_topic"),
         F.col("partition").alias("_r_partition"),
         "_bucket",
-        "batch_id",
+        *keep,
         "start_offset",
         "end_offset",
     )
@@ -69,6 +61,32 @@ def assign_batches(
         & (m["offset"] >= r["start_offset"])
         & (m["offset"] < r["end_offset"])
     )
-    return m.join(r, cond, "inner").drop(
-        "_bucket", "_r_topic", "_r_partition", "start_offset", "end_offset"
-    )
+    return m.join(r, cond, how).drop("_bucket", "_r_topic", "_r_partition", "start_offset", "end_offset")
+
+
+def assign_batches(
+    log: DataFrame,
+    ranges: DataFrame,
+    checkpoint: str,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Messages of ``log`` that a checkpoint read, with their ``batch_id``.
+
+    Messages outside every range of the checkpoint are not returned.
+    """
+    return _join_ranges(log, checkpoint_ranges(ranges, checkpoint), ["batch_id"], "inner", bucket_width)
+
+
+def assign_commits(log: DataFrame, ranges: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Messages of ``log`` with the ``checkpoint``, ``batch_id`` and ``committed_at`` of every range they fall into."""
+    return _join_ranges(log, ranges, ["checkpoint", "batch_id", "committed_at"], "inner", bucket_width)
+
+
+def missed_messages(
+    log: DataFrame,
+    ranges: DataFrame,
+    checkpoint: str,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Messages of ``log`` that a checkpoint never read: those outside all its ranges."""
+    return _join_ranges(log, checkpoint_ranges(ranges, checkpoint), [], "left_anti", bucket_width)

@@ -54,6 +54,19 @@ def one_per_offset(df: DataFrame) -> DataFrame:
     return df.dropDuplicates([c for c in MESSAGE_ID if c in df.columns])
 
 
+def _pattern(folder: str, file_glob: str | None) -> str:
+    """``folder``, or the files and folders in it that ``file_glob`` names.
+
+    The brackets make any name a pattern: Spark wants a plain path of a stream to be a folder.
+    """
+    return f"{folder}/{file_glob.replace('.', '[.]')}" if file_glob else folder
+
+
+def read_log_files(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+    """What :func:`stream_log` reads from the same place, as a batch."""
+    return spark.read.schema(LOG_SCHEMA).parquet(_pattern(folder, file_glob))
+
+
 def stream_log(
     spark: SparkSession,
     folder: str,
@@ -71,11 +84,9 @@ def stream_log(
     reader = spark.readStream.schema(LOG_SCHEMA)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if file_glob:  # the brackets make any name a pattern: Spark wants a plain path to be a folder
-        folder = f"{folder}/{file_glob.replace('.', '[.]')}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(_pattern(folder, file_glob))
 
 
 def kafka_log(

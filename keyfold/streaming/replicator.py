@@ -18,9 +18,11 @@ because each write replaces its own folder, the replay has no double effect.
 With ``on_error="continue"`` the error is logged, the lost batch id and its
 row count are recorded, and the query goes on.
 
-With ``compact_every=N``, every N-th batch folds the writes so far into a
+Every ``compact_every``-th batch folds the writes so far into a
 new compacted base of the table, so reads of a long-running replica stay
-proportional to its size rather than to its history.
+proportional to its size rather than to its history.  Folders that this
+replicator wrote are removed once they have been folded for a whole such
+interval, which leaves readers time to finish.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ from keyfold.sinks import keyed_table
 
 log = logging.getLogger("keyfold.replicator")
 
+#: Batches after which a table is compacted, unless the caller says otherwise.
+COMPACT_EVERY = 20
+
 
 @dataclass
 class BatchReport:
@@ -65,7 +70,7 @@ class Replicator:
     ``expected_columns`` checks the batch's ``(name, type)`` set before the
     write; ``preview_rows`` prints that many rows first.  ``fail_batches``
     makes the writes of the listed batch ids fail, for failure drills.
-    ``compact_every`` compacts the table every N batches.  ``reports`` keeps
+    ``compact_every`` compacts the table every N batches (``None``: never).  ``reports`` keeps
     one :class:`BatchReport` per batch handled.
     """
 
@@ -82,9 +87,11 @@ class Replicator:
     expected_columns: Sequence[tuple[str, str]] | None = None
     preview_rows: int = 0
     fail_batches: Sequence[int] = ()
-    compact_every: int | None = None
+    compact_every: int | None = COMPACT_EVERY
     reports: list[BatchReport] = field(default_factory=list)
     _meta: dict | None = field(default=None, repr=False)
+    _own: list[str] = field(default_factory=list, repr=False)
+    _folded: list[str] = field(default_factory=list, repr=False)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -116,6 +123,9 @@ class Replicator:
         """Fold the writes so far; the batch is stored whether or not this succeeds."""
         try:
             self._meta = keyed_table.compact_in_place(spark, self.target, batch_id + 1)
+            for folder in self._folded:
+                keyed_table.remove_folder(spark, folder)
+            self._folded, self._own = self._own, [f"{self.target}/{self._meta['base']['folder']}"]
         except Exception as exc:
             if self.on_error != "continue":
                 raise
@@ -147,7 +157,7 @@ class Replicator:
             rows = rows.filter(~null_key)
         if batch_id in self.fail_batches:
             raise RuntimeError(f"write of batch {batch_id} failed (injected)")
-        keyed_table.upsert_batch(spark, rows, self.target, batch_id + 1, meta=self._meta)
+        self._own.append(keyed_table.upsert_batch(spark, rows, self.target, batch_id + 1, meta=self._meta))
         received = seen.get
         prepared = out.get
         report.received = int(received.get("rows") or 0)

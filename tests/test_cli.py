@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from keyfold.cli import _parser, replicate
 from keyfold.plans import replication
@@ -54,3 +55,19 @@ def test_a_batch_with_other_columns_comes_back_after_a_restart(spark, tables, sc
     second = _run(spark, scratch, "--expected-columns", right)
     assert [r.status for r in second.reports] == ["written"]
     assert read_keyed_table(spark, f"{scratch}/table").count() > 0
+
+
+def test_starting_at_the_latest_offset_skips_what_is_there(spark, tables, scratch):
+    _half(spark, tables, scratch, 0)
+    source = ["--starting", "latest", "--glob", "lo*"]
+
+    def run():
+        places = ["--source", scratch, "--target", f"{scratch}/table", "--checkpoint", f"{scratch}/checkpoint"]
+        return replicate(spark, _parser().parse_args(["replicate", *places, *source]))
+
+    assert sum(r.written for r in run().reports) == 0
+    log = read_log(spark, f"{scratch}/log")
+    newer = log.filter("partition = 0 and value is not null").withColumn("offset", F.col("offset") + 10_000_000).limit(5)
+    newer.coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    assert sum(r.received for r in run().reports) == 5
+    assert 0 < read_keyed_table(spark, f"{scratch}/table").count() <= 5

@@ -6,20 +6,29 @@ import pytest
 
 from keyfold.plans import (
     batches,
+    evolving,
     full_images,
     history,
     inspection,
     log_health,
     metrics,
     reconcile,
+    repair,
     replication,
     schemas,
+    snapshots,
     streams,
 )
 
 from .sql_check import duck, duck_result, rows, spark_result
 
 CASES = [
+    (evolving.replicate_evolving_schema, evolving.EVOLVING_REPLICA_SQL),
+    (repair.backfill_late_start, repair.BACKFILLED_SQL),
+    (repair.purge_deleted_customers, repair.PURGED_LOG_SQL),
+    (snapshots.customer_daily_snapshots, snapshots.DAILY_SNAPSHOTS_SQL),
+    (replication.changed_rows_since_batch, replication.CHANGED_ROWS_SINCE_SECOND_BATCH_SQL),
+    (batches.commit_delay_by_batch, batches.COMMIT_DELAY_SQL),
     (replication.replicate_soft_delete, replication.SOFT_DELETE_REPLICA_SQL),
     (replication.upsert_whole_log, replication.SOFT_DELETE_REPLICA_SQL),
     (replication.compact_replica, replication.SOFT_DELETE_REPLICA_SQL),

@@ -132,3 +132,30 @@ def test_lookup_sees_the_compacted_base_and_later_writes(spark, scratch):
     K.upsert_batch(spark, _batch(spark, [(3, "b3", 100, 0)]), path, 2)
     keys = spark.createDataFrame([(3,), (4,)], "id long")
     assert sorted(tuple(r) for r in K.lookup(spark, path, keys).collect()) == [(3, "b3"), (4, "a4")]
+
+
+def test_a_removed_key_is_gone_until_a_newer_row_brings_it_back(spark, scratch):
+    path = f"{scratch}/t"
+    K.create_keyed_table(spark, path, SCHEMA, ["id"], 3)
+    K.upsert_batch(spark, _batch(spark, [(1, "a", 0, 0), (2, "b", 1, 0)]), path, 1)
+    K.upsert_batch(spark, _batch(spark, [(1, None, 2, 0)]).withColumn("_removed", F.lit(True)), path, 2)
+    assert _current(spark, path) == [(2, "b")]
+    K.compact_in_place(spark, path, 2)
+    K.upsert_batch(spark, _batch(spark, [(1, "older", 1, 1)]), path, 3)
+    assert _current(spark, path) == [(2, "b")]
+    assert K.lookup(spark, path, spark.createDataFrame([(1,)], "id long")).count() == 0
+    K.upsert_batch(spark, _batch(spark, [(1, "again", 9, 0)]), path, 4)
+    assert _current(spark, path) == [(1, "again"), (2, "b")]
+
+
+def test_backfill_lies_beneath_newer_rows_and_later_writes(spark, scratch):
+    path = f"{scratch}/t"
+    K.create_keyed_table(spark, path, SCHEMA, ["id"], 3)
+    assert K.backfill(spark, path, _batch(spark, [(5, "first", 0, 0)]))
+    K.upsert_batch(spark, _batch(spark, [(1, "new", 10, 0)]), path, 1)
+    older = _batch(spark, [(1, "old", 3, 0), (2, "missed", 4, 0), (5, "later", 2, 0)])
+    assert K.backfill(spark, path, older)
+    assert _current(spark, path) == [(1, "new"), (2, "missed"), (5, "later")]
+    assert not K.backfill(spark, path, older)
+    K.upsert_batch(spark, _batch(spark, [(2, "next", 11, 0)]), path, 2)
+    assert _current(spark, path) == [(1, "new"), (2, "next"), (5, "later")]

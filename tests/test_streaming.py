@@ -10,6 +10,7 @@ from keyfold.operators.schema_check import SchemaMismatch
 from keyfold.plans.replication import REPLICA_SCHEMA, soft_delete_rows
 from keyfold.sinks import keyed_table
 from keyfold.sources.logs import LOG_SCHEMA, stream_log
+from keyfold.streaming.replay import stream_recorded_batches
 from keyfold.streaming.replicator import Replicator, run_until_caught_up
 
 
@@ -181,3 +182,49 @@ def test_starting_at_latest_skips_what_was_there_first(spark, log_dir):
     _write_file(spark, log_dir, "b", [(1, 2, "new", "c", "false")])
     assert cli.main(args) == 0
     assert _table(spark, target) == {2: "new"}
+
+
+def _recorded(spark, log_dir):
+    """Three recorded batches, the second one empty."""
+    _write_file(spark, log_dir, "a", [(0, 1, "a1", "c", "false"), (1, 2, "b1", "c", "false"), (2, 1, "a2", "u", "false")])
+    ranges = [("q", 3, "t", 0, 0, 2), ("q", 5, "t", 0, 2, 2), ("q", 6, "t", 0, 2, 3)]
+    schema = "checkpoint string, batch_id long, topic string, partition int, start_offset long, end_offset long"
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{log_dir}/log"), spark.createDataFrame(ranges, schema)
+
+
+def test_a_lost_batch_is_committed_and_reported(spark, log_dir):
+    log, ranges = _recorded(spark, log_dir)
+    target, ck = f"{log_dir}/t", f"{log_dir}/ck"
+    sink = _sink(target, ck, on_error="continue", fail_batches=[2])
+    assert stream_recorded_batches(spark, log, ranges, "q", log_dir, sink, ck) == [3, 5, 6]
+    assert [(r.status, r.received) for r in sink.reports] == [("written", 2), ("empty", 0), ("lost", 1)]
+    again = _sink(target, ck)
+    run_until_caught_up(stream_log(spark, f"{log_dir}/arrived"), again, ck)
+    assert again.reports == [] and _table(spark, target) == {1: "a1", 2: "b1"}
+
+
+def test_a_batch_with_other_columns_stays_uncommitted(spark, log_dir):
+    log, ranges = _recorded(spark, log_dir)
+    target, ck = f"{log_dir}/t", f"{log_dir}/ck"
+    guarded = _sink(target, ck, expected_columns=[("ID", "bigint")])
+    with pytest.raises(StreamingQueryException, match="id_numeric"):
+        stream_recorded_batches(spark, log, ranges, "q", log_dir, guarded, ck)
+    assert _table(spark, target) == {}
+    again = _sink(target, ck)
+    run_until_caught_up(stream_log(spark, f"{log_dir}/arrived"), again, ck)
+    assert [(r.batch_id, r.written) for r in again.reports] == [(0, 2)]
+
+
+def test_folded_writes_go_after_one_more_compaction(spark, log_dir):
+    import os
+
+    target, ck = f"{log_dir}/t", f"{log_dir}/ck"
+    for i in range(7):
+        _write_file(spark, log_dir, f"f{i}", [(i, i % 2, f"n{i}", "u", "false")])
+    sink = _sink(target, ck, compact_every=2)
+    run_until_caught_up(stream_log(spark, f"{log_dir}/log", max_files_per_trigger=1), sink, ck)
+    data = keyed_table.table_meta(spark, target)["data"]
+    writes = {int(d.split("=")[1]) for d in os.listdir(f"{target}/{data}") if "=" in d}
+    assert writes == {5, 6, 7}
+    assert len([d for d in os.listdir(f"{target}/base") if "upto" in d]) == 2
+    assert _table(spark, target) == {0: "n6", 1: "n5"}
