@@ -26,7 +26,7 @@ CAPACITY = 2048
 PARTS = 1024
 
 
-def _piece_maker(vocabulary: bytes, capacity: int):
+def _piece_maker(vocabulary: tuple[bytes, str], capacity: int):
     def pieces(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from keyfold.llm import packed_ids, packing, packing_plan
+from keyfold.llm import packed_ids, packing, packing_plan, tokens
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +67,11 @@ def test_matrices_give_back_every_document(documents, ids, empty):
 
 def test_best_fit_takes_the_fullest_sequence():
     assert packed_ids.best_fit_decreasing([6, 5, 4, 3, 2], 10) == [[0, 2], [1, 3, 4]]
+
+
+def test_ids_are_those_of_the_vocabulary():
+    folder = os.environ["TOKENIZER_DIR"]
+    expected = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    vocabulary = tokens.read_vocabulary(tokens.vocabulary_path())
+    for text in ["a <|endoftext|> b<|endoftext|>", "end " + " " * 2_000_000 + "of\n" * 3, "\n \t" * 400_000 + "<|endoftext|>", "a" * 300_000, "", "é \u3000 x"]:
+        assert tokens.document_ids(text, vocabulary).tolist() == [*expected.encode(text, add_special_tokens=False).ids, tokens.END]
