@@ -9,7 +9,10 @@ about once in a million.
 Links are confirmed on the full sets. Large groups are never paired up whole: every bucket first
 compares its members with its most central one only. For members that this leaves apart, all other
 links are then found exactly. They either share a shingle that few others have, and are joined on
-it, or have enough widely held shingles, which few such members do.
+it, or have enough widely held shingles, as the members of a large group of near copies do. Those
+are compared with a central one again, and then told apart by how they differ from it: two of them
+that are similar must share a good part of these differences. Members far from the central one go on
+to a next one, until few are left in a bucket.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm.components import connected_components
-from keyfold.llm.text import cut_lineage, if_small, read_table
+from keyfold.llm.text import cut_lineage, read_table
 
 #: Words in a shingle where the caller names no other number.
 SHINGLE = 5
@@ -32,6 +35,8 @@ PLACES, CHUNK = 32, 4
 SIMILAR = 80
 #: A shingle in more unresolved documents than this counts as widely held.
 FEW = 8
+#: Once buckets hold no more pairs than this for each of their members, all those pairs are compared.
+PAIRS = 4
 
 
 class WordHashes(dict):
@@ -110,21 +115,93 @@ def _set_maker(size: int):
     return F.arrow_udf(sets, "array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sets of both and the number of ``shared`` shingles."""
     pairs = cut_lineage(pairs)
-    needed = if_small(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     sets = sets.join(needed, "node", "left_semi")
     side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * shared >= SIMILAR * union).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
+
+
+def _percent(least: int) -> Column:
+    """Whether the sets of a pair share at least ``least`` percent of their union."""
+    return 100 * F.col("shared") >= least * (F.size("set_a") + F.size("set_b") - F.col("shared"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    return _with_sets(pairs, sets).where(_percent(SIMILAR)).select("a", "b")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _by_differences(compared: DataFrame) -> DataFrame:
+    """All pairs (a, b) that may be similar, of members compared with the same centre and not both similar to it.
+
+    ``compared`` has the centre's id and set as ``a, set_a`` and a member's as ``b, set_b``. Let a member
+    of size n differ from the centre, of size m, in d shingles, and let r = (1 - s) / (1 + s) for the
+    similarity s. Two sets are similar if they differ in at most r times their summed sizes. So if one
+    of two similar members is not similar to the centre, both share more than (d - r(n - m)) / 2 of the
+    first one's differences, and at least (d - r(n + m)) / 2 of the second one's. Ordered from the
+    rarest on, their differences then meet early: only that part of them is joined.
+    """
+    less, more = 100 - SIMILAR, 100 + SIMILAR
+    differences = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
+    rows = compared.select("a", "b", F.size("set_a").alias("m"), F.size("set_b").alias("n"), _percent(SIMILAR).alias("near"), differences.alias("all"))
+    many = F.floor((more * F.size("all") - less * (F.col("n") - F.col("m"))) / (2 * more)) + 1
+    some = F.greatest(F.lit(1), F.ceil((more * F.size("all") - less * (F.col("n") + F.col("m"))) / (2 * more)))
+    parts = cut_lineage(
+        rows.select("a", "b", "near", (F.size("all") - many + 1).alias("short"), (F.size("all") - some + 1).alias("long"), F.explode("all").alias("shingle"))
+    )
+    frequent = parts.groupBy("a", "shingle").agg(F.count("*").alias("members"))
+    rarest = Window.partitionBy("a", "b").orderBy("members", "shingle")
+    ranked = parts.join(frequent.where("members > 1"), ["a", "shingle"], "left").fillna(1, ["members"]).withColumn("place", F.row_number().over(rarest))
+    ranked = cut_lineage(ranked.where((F.col("members") > 1) & (F.col("place") <= F.when(F.col("near"), F.col("short")).otherwise(F.col("long")))))
+    short = ranked.where(F.col("place") <= F.col("short"))
+    other = ranked.where("not near").select("a", "shingle", F.col("b").alias("c"), (F.col("place") <= F.col("short")).alias("early"))
+    pairs = short.join(other, ["a", "shingle"]).where((F.col("near") | (F.col("early") & (F.col("b") < F.col("c")))))
+    return pairs.select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct()
+
+
+def _pairs_in_buckets(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) that share a bucket of ``rows``, lie in different components and may be similar.
+
+    ``rows`` has ``key, node, component, degree`` and, of the node's ``n`` shingles, how many are ``wide``.
+
+    If two members are similar and one is near a bucket's centre (0.7), then the other is quite near it
+    (0.5), by the triangle inequality; all such pairs are found by their differences from it. Pairs
+    of which neither is near the centre stay for the next one.
+    """
+    found, members = [], None
+    component_of = lambda c: nodes.select(F.col("node").alias(c), F.col("component").alias(f"component_{c}"))
+    nodes = cut_lineage(rows.select("node", "component").distinct())
+    while True:
+        open_buckets = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        open_buckets = open_buckets.where("low != high")
+        left = open_buckets.agg(F.sum("size"), F.sum(F.expr("size * (size - 1) / 2"))).first()
+        rows = cut_lineage(rows.join(open_buckets.select("key"), "key"))
+        members = members or left[0] or 0
+        if (left[1] or 0) <= PAIRS * members:
+            break
+        centre = rows.groupBy("key").agg(F.max(F.struct("degree", -F.col("node"))).alias("top")).select("key", (-F.col("top").getField("col2")).alias("a"))
+        with_centre = cut_lineage(rows.join(centre, "key").where("a != node"))
+        compared = _with_sets(with_centre.select("a", F.col("node").alias("b")).distinct(), sets).where(_percent(50))
+        compared = cut_lineage(compared)
+        found += [compared.where(_percent(SIMILAR)).select("a", "b"), _by_differences(compared)]
+        near = compared.where(_percent(70)).select("a", F.col("b").alias("node"))
+        rows = with_centre.join(near, ["a", "node"], "left_anti").select(*rows.columns)
+    other = rows.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "wide", "n")))
+    need = (F.col("n") + F.col("n_b")) * SIMILAR / (100 + SIMILAR)
+    apart = (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & (F.least("wide", "wide_b") >= need)
+    pairs = rows.join(other, "key").where(apart).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    for more in found:
+        pairs = pairs.union(more.join(component_of("a"), "a").join(component_of("b"), "b").where("component_a != component_b").select("a", "b"))
+    return pairs.distinct()
+
+
 def _remaining_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs (a, b) that could still link two components.
 
@@ -145,11 +222,8 @@ def _remaining_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame)
     by_shingle = few.join(other, "shingle").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("other"))).select(F.col("node").alias("a"), "b")
 
     sized = wide.join(sets.select("node", F.size("shingles").alias("n")), "node").where(100 * F.col("wide") >= SIMILAR * F.col("n"))
-    able = cut_lineage(open_rows.join(sized, "node"))
-    apart = able.where("component != main").select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "wide", "n")))
-    need = (F.col("n") + F.col("n_a")) * SIMILAR / (100 + SIMILAR)
-    by_width = apart.join(able, "key").where((F.col("component") != F.col("component_a")) & (F.least("wide", "wide_a") >= need))
-    return by_shingle.union(by_width.select(F.least("node", "node_a"), F.greatest("node", "node_a"))).distinct()
+    able = open_rows.join(sized, "node").select("key", "node", "component", "degree", "wide", "n")
+    return by_shingle.union(_pairs_in_buckets(able, sets)).distinct()
 
 
 def find_groups(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
@@ -170,7 +244,7 @@ def find_groups(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     degree = buckets.groupBy("node").agg(F.sum("members").alias("degree"))
     buckets = cut_lineage(buckets.join(degree, "node").select("key", "node", "degree"))
 
-    chosen = if_small(cut_lineage(degree.select(F.col("node").alias("doc_id"))))
+    chosen = cut_lineage(degree.select(F.col("node").alias("doc_id")))
     sets = cut_lineage(documents.join(chosen, "doc_id").select(F.col("doc_id").alias("node"), _set_maker(shingle)("text").alias("shingles")))
     centre = buckets.groupBy("key").agg(F.max(F.struct("degree", -F.col("node"))).alias("top"))
     first = buckets.join(centre, "key").select((-F.col("top").getField("col2")).alias("a"), F.col("node").alias("b")).where("a != b").distinct()

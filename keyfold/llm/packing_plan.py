@@ -4,7 +4,8 @@ A configuration is a set of lengths that fits into one sequence. The program ask
 use each so that all pieces are covered by the fewest sequences. Multiplicative weights solve it:
 lengths that are covered less than the rest weigh more, and each step adds the configuration that
 is worth most at these weights, found by a knapsack dynamic program over the capacity. The result
-is rounded to whole sequences, and what that leaves over is packed best fit, longest first.
+is rounded to whole sequences, and what that leaves over is packed best fit, longest first. If
+packing everything that way takes fewer sequences, as it may with few different lengths, that holds.
 
 The work depends on the capacity and the number of steps, not on the number of pieces.
 """
@@ -112,4 +113,5 @@ def whole_plan(counts: np.ndarray, steps: int = STEPS) -> list[tuple[tuple, int]
             for n, copies in config:
                 left[n] -= times * copies
     plan.update(_best_fit(left))
-    return sorted(plan.items())
+    plain = _best_fit(counts.astype(np.int64))
+    return sorted(min(plan, plain, key=lambda p: sum(p.values())).items())

@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 from keyfold.llm import near_duplicates
@@ -51,3 +52,19 @@ def test_one_of_each_group_stays_with_its_columns(documents, texts, empty):
     assert sorted(kept.columns) == sorted(documents.columns)
     assert {r.doc_id for r in kept.collect()} == {g for _, g in _groups(texts, 5).values()}
     assert near_duplicates.keep_one_of_each_group(empty).count() == 0
+
+
+def test_large_groups_of_near_copies_equal_those_of_all_pairs(spark, monkeypatch):
+    """Copies made up for the test: some changed too much for the original, but like one another; and bits of it."""
+    monkeypatch.setattr(near_duplicates, "PAIRS", 0)
+    rng = random.Random(7)
+    first, second = ([f"{x}{i}" for i in range(100)] for x in "pq")
+    texts = {}
+    for k in range(240):
+        words = list(rng.choice([first, first, second]))
+        for place in rng.sample(range(0, 100, 7), rng.choice([0, 1, 2, 3, 4, 5, 6])):
+            words[place] = rng.choice(["", f"new{k}", f"often{place}"])
+        texts[k] = " ".join(words[: rng.choice([100, 100, 90, 80])])
+    found = near_duplicates.find_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _groups(texts, 4)
+    assert len({g for _, g in _groups(texts, 4).values()}) > 10
