@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.text import cut_lineage
+from keyfold.llm.text import cut_lineage, free_shuffles
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
@@ -30,6 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = cut_lineage(
             down.select(F.col("b").alias("a"), F.col("low").alias("b")).union(down.select("a", F.col("low").alias("b"))).where("a != b").distinct()
         )
+        free_shuffles(links.sparkSession)
         now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == state:
             break

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm.components import connected_components
-from keyfold.llm.text import cut_lineage, read_table
+from keyfold.llm.text import cut_lineage, free_shuffles, read_table
 
 #: Words in a shingle where the caller names no other number.
 SHINGLE = 5
@@ -192,6 +192,7 @@ def _pairs_in_buckets(rows: DataFrame, sets: DataFrame) -> DataFrame:
         compared = cut_lineage(compared)
         found += [compared.where(_percent(SIMILAR)).select("a", "b"), _by_differences(compared)]
         near = compared.where(_percent(70)).select("a", F.col("b").alias("node"))
+        free_shuffles(rows.sparkSession)
         rows = with_centre.join(near, ["a", "node"], "left_anti").select(*rows.columns)
     other = rows.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "wide", "n")))
     need = (F.col("n") + F.col("n_b")) * SIMILAR / (100 + SIMILAR)
@@ -249,7 +250,9 @@ def find_groups(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     centre = buckets.groupBy("key").agg(F.max(F.struct("degree", -F.col("node"))).alias("top"))
     first = buckets.join(centre, "key").select((-F.col("top").getField("col2")).alias("a"), F.col("node").alias("b")).where("a != b").distinct()
     links = cut_lineage(_confirmed(first, sets))
-    more = _confirmed(_remaining_pairs(buckets, connected_components(links), sets), sets)
+    free_shuffles(documents.sparkSession)
+    more = cut_lineage(_confirmed(_remaining_pairs(buckets, connected_components(links), sets), sets))
+    free_shuffles(documents.sparkSession)
     components = connected_components(links.union(more))
 
     groups = _with_component(classes.select("content", F.col("first.doc_id").alias("node")), components).select("content", "component")

@@ -7,6 +7,7 @@ exactly what these definitions ask for, so the helpers work on UTF-8 bytes.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results have been written.
+
+    It does so once the driver has collected its garbage. The driver of a long loop has so little of
+    its own that this may not happen before the executors' disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores appended as it takes to clash with no column of ``df``."""
     taken = {c.lower() for c in df.columns}
