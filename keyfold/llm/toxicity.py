@@ -38,10 +38,14 @@ TOXIC = 0.7
 _LETTERS = bytes(i if i > 127 or chr(i).isalpha() else 32 for i in range(256))
 
 
-def terms(text: str | None) -> list[int]:
+def terms(text: str | None) -> np.ndarray:
     """The different words of a text and their beginnings, as numbers below ``BUCKETS``. A null text has none."""
     words = set((text or "").lower().encode().translate(_LETTERS).split())
-    return [crc32(w) % BUCKETS for w in words] + [crc32(w, 1) % BUCKETS for w in {w[:BEGINNING] for w in words}]
+    return np.array([crc32(w) % BUCKETS for w in words] + [crc32(w, 1) % BUCKETS for w in {w[:BEGINNING] for w in words}], np.int32)
+
+
+def _joined(texts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int32), *texts])
 
 
 @dataclass(frozen=True)
@@ -53,16 +57,15 @@ class FactorizationMachine:
     vector: np.ndarray
     base: float
 
-    def places(self, texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    def places(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the texts that hold known terms, and those terms' rows; by text, then row."""
-        found = np.fromiter((t for x in texts for t in x), np.int64)
         text = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
         row = np.full(BUCKETS, -1)
         row[self.known] = np.arange(len(self.known))
-        row = row[found]
+        row = row[_joined(texts)]
         return np.divmod(np.unique(text[row >= 0] * BUCKETS + row[row >= 0]), BUCKETS)
 
-    def total(self, texts: list[list[int]]) -> np.ndarray:
+    def total(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log odds of each text, given by its terms."""
         text, at = self.places(texts)
         return self.base + _sums(self.weight, self.vector, at, np.searchsorted(text, np.arange(len(texts))))[0]
@@ -90,7 +93,7 @@ def _telling(found: np.ndarray, toxic: np.ndarray, share: float, n: int) -> np.n
     return np.sort(names[best[ratio[best] >= TELLING]])
 
 
-def fit(texts: list[list[int]], toxic: np.ndarray, steps: int = 120, rate: float = 0.2, l2: float = 0.003) -> FactorizationMachine:
+def fit(texts: list[np.ndarray], toxic: np.ndarray, steps: int = 120, rate: float = 0.2, l2: float = 0.003) -> FactorizationMachine:
     """A machine for texts, given by their terms, and their 0/1 labels.
 
     A fifth of the texts is held out, and the base is set so that ``TOXIC`` is the score which tells
@@ -101,7 +104,7 @@ def fit(texts: list[list[int]], toxic: np.ndarray, steps: int = 120, rate: float
     share = (y.sum() + 0.5) / (len(y) + 1)
     known = np.empty(0, np.int64)
     if len(y) and y.min() < y.max():
-        known = _telling(np.array([t for x in fitted for t in x], np.int64), np.repeat(y > 0, [len(x) for x in fitted]), y.mean(), len(y))
+        known = _telling(_joined(fitted), np.repeat(y > 0, [len(x) for x in fitted]), y.mean(), len(y))
     n = len(known)
     weight, vector = np.zeros(n + 1), np.vstack([np.random.default_rng(1).normal(0, 0.05, (n, WIDTH)), np.zeros(WIDTH)])
     machine = FactorizationMachine(known, weight, vector, float(np.log(share / (1 - share))))
@@ -149,11 +152,11 @@ def learn(documents: DataFrame, labels: DataFrame) -> FactorizationMachine:
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most SAMPLE small rows
     rows = rows.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("doc_id", "toxic", F.arrow_udf(_as_bytes, "binary")("text").alias("terms")).toPandas()
     rows = rows.sort_values("doc_id")
-    return fit([np.frombuffer(x, np.int32).tolist() for x in rows["terms"]], (rows["toxic"].to_numpy() == 1).astype(int))
+    return fit([np.frombuffer(x, np.int32) for x in rows["terms"]], (rows["toxic"].to_numpy() == 1).astype(int))
 
 
 def _as_bytes(texts: pa.Array) -> pa.Array:
-    return pa.array([np.array(terms(x), np.int32).tobytes() for x in texts.to_pylist()], pa.binary())
+    return pa.array([terms(x).tobytes() for x in texts.to_pylist()], pa.binary())
 
 
 _as_bytes.__annotations__ = {"texts": pa.Array, "return": pa.Array}

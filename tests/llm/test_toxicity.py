@@ -40,7 +40,7 @@ def test_totals_equal_a_plain_sum_over_pairs():
     vector = np.vstack([rng.normal(size=(20, 3)), np.zeros(3)])
     machine = toxicity.FactorizationMachine(known, np.append(rng.normal(size=20), 0), vector, 0.5)
     texts = [[], [int(known[3])], [int(x) for x in known[[7, 2, 5]]] + [int(known[0]) + 1], []]
-    for total, text in zip(machine.total(texts), texts):
+    for total, text in zip(machine.total([np.array(x, np.int32) for x in texts]), texts):
         rows = sorted({int(np.flatnonzero(known == t)[0]) for t in text if t in known})
         pairs = sum(vector[a] @ vector[b] for a in rows for b in rows if a < b)
         assert total == pytest.approx(0.5 + sum(machine.weight[r] for r in rows) + pairs)
