@@ -173,18 +173,20 @@ def _pairs_in_buckets(rows: DataFrame, sets: DataFrame) -> DataFrame:
 
     If two members are similar and one is near a bucket's centre (0.7), then the other is quite near it
     (0.5), by the triangle inequality; all such pairs are found by their differences from it. Pairs
-    of which neither is near the centre stay for the next one.
+    of which neither is near the centre stay for the next one. Small buckets need no centre.
     """
-    found, members = [], None
+    found, small, members = [], [], None
     component_of = lambda c: nodes.select(F.col("node").alias(c), F.col("component").alias(f"component_{c}"))
     nodes = cut_lineage(rows.select("node", "component").distinct())
     while True:
-        open_buckets = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        open_buckets = open_buckets.where("low != high")
-        left = open_buckets.agg(F.sum("size"), F.sum(F.expr("size * (size - 1) / 2"))).first()
-        rows = cut_lineage(rows.join(open_buckets.select("key"), "key"))
-        members = members or left[0] or 0
-        if (left[1] or 0) <= PAIRS * members:
+        buckets = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        rows = cut_lineage(rows.join(buckets.where("low != high").select("key", "size"), "key"))
+        members = members or rows.count()
+        few = F.col("size") - 1 <= 2 * PAIRS
+        small.append(rows.where(few).drop("size"))
+        rows = rows.where(~few).drop("size")
+        pairs = rows.groupBy("key").count().agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0] or 0
+        if pairs <= PAIRS * members:
             break
         centre = rows.groupBy("key").agg(F.max(F.struct("degree", -F.col("node"))).alias("top")).select("key", (-F.col("top").getField("col2")).alias("a"))
         with_centre = cut_lineage(rows.join(centre, "key").where("a != node"))
@@ -194,6 +196,8 @@ def _pairs_in_buckets(rows: DataFrame, sets: DataFrame) -> DataFrame:
         near = compared.where(_percent(70)).select("a", F.col("b").alias("node"))
         free_shuffles(rows.sparkSession)
         rows = with_centre.join(near, ["a", "node"], "left_anti").select(*rows.columns)
+    for more in small:
+        rows = rows.union(more.select(*rows.columns))
     other = rows.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "wide", "n")))
     need = (F.col("n") + F.col("n_b")) * SIMILAR / (100 + SIMILAR)
     apart = (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & (F.least("wide", "wide_b") >= need)
