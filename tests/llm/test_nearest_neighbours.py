@@ -32,3 +32,18 @@ def test_empty_and_single_vectors_have_no_neighbours(spark):
     rows = spark.createDataFrame([(0, [1.0, 2.0])], "vec_id long, embedding array<float>")
     assert nearest_neighbours.nearest(rows, F.lit(True)).count() == 0
     assert nearest_neighbours.nearest(rows.where("false"), F.lit(True)).count() == 0
+
+
+def test_recall_over_many_blocks(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(10, 24))
+    vectors = (centres[rng.integers(0, 10, 6000)] + rng.normal(size=(6000, 24))).astype(np.float32)
+    vectors[100:900] = vectors[100]  # made up: a vector that many rows repeat
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours.nearest(rows, F.col("vec_id") % 20 == 0, block=500).toPandas()
+    hits = 0
+    for query in range(0, 6000, 20):
+        score = vectors.astype(float) @ vectors[query].astype(float)
+        order = np.lexsort((np.arange(6000), -score.round(9)))
+        hits += len(set(order[order != query][:20]) & set(found[found.query_id == query].vec_id))
+    assert len(found) == 300 * 20 and hits >= 0.95 * len(found)
