@@ -1,7 +1,9 @@
-"""Repairs of stored data: fill in changes that a late start missed, and erase deleted customers."""
+"""Repairs of data: fill in changes that a late start missed, erase deleted customers, undo a faulty release."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,7 @@ from keyfold.functions.keys import base64_bytes
 from keyfold.functions.records import parse_once, record_column
 from keyfold.operators.latest import latest_per_key
 from keyfold.plans import sql_common as S
-from keyfold.plans.customers import log_table, table
+from keyfold.plans.customers import decoded_changes, is_true, log_table, replica_rows, table
 from keyfold.plans.replication import BUSINESS_SCHEMA, business_rows
 from keyfold.session import run_folder
 from keyfold.sinks import keyed_table
@@ -98,6 +100,52 @@ def purge_deleted_customers(spark: SparkSession, tables: str) -> DataFrame:
     return erase_customers(spark, log, replica, run_folder(spark, "purge_deleted_customers"))[0]
 
 
+BUSINESS_COLUMNS = ["first_name", "last_name", "email", "phone", "created_at"]
+
+
+def repairs_for_period(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """What to put back for each customer to undo the changes the source made from ``start`` until before ``end``.
+
+    ``action`` is ``insert`` for a customer that the period removed, ``delete`` for one that it
+    brought, and ``update`` for one whose business columns it changed; these columns hold the
+    values from before the period. ``changed_since`` warns of later changes, which a repair would
+    overwrite. Changes are ordered by source time, so late arrivals count where they belong. Each
+    customer is reduced to two states within the tasks that read the log.
+    """
+    rows = replica_rows(decoded_changes(log, keep=["offset", "partition"]), keep=["offset", "partition"])
+    changes = rows.filter("id_numeric is not null and __source_ts_ms is not null")
+    begin, until = (F.lit(round(t.timestamp() * 1000)) for t in (start, end))
+    at = F.col("__source_ts_ms")
+    state = F.struct(F.struct(*BUSINESS_COLUMNS).alias("customer"), "__deleted")
+    last = lambda when: F.max_by(state, F.when(when, F.struct("__source_ts_ms", "offset", "partition")))
+    ends = changes.groupBy("id_numeric").agg(
+        last(at < begin).alias("old"),
+        last((at >= begin) & (at < until)).alias("bad"),
+        F.max((at >= begin) & (at < until)).alias("touched"),
+        F.max(at >= until).alias("changed_since"),
+    )
+    gone = lambda name: F.col(name).isNull() | is_true(f"{name}.__deleted")
+    differs = ~F.col("old.customer").eqNullSafe(F.col("bad.customer"))
+    action = (
+        F.when(gone("old") & ~gone("bad"), "delete")
+        .when(~gone("old") & gone("bad"), "insert")
+        .when(~gone("old") & ~gone("bad") & differs, "update")
+    )
+    found = ends.filter("touched").withColumn("action", action).filter("action is not null")
+    before = [F.when(F.col("action") != "delete", F.col(f"old.customer.{c}")).alias(c) for c in BUSINESS_COLUMNS]
+    return found.select("id_numeric", "action", *before, "changed_since")
+
+
+def undo_faulty_changes(
+    spark: SparkSession,
+    tables: str,
+    start: datetime = datetime(2026, 2, 10, tzinfo=UTC),
+    end: datetime = datetime(2026, 2, 11, tzinfo=UTC),
+) -> DataFrame:
+    """Per customer, what restores the state before a faulty release that was live from ``start`` to ``end``."""
+    return repairs_for_period(log_table(spark, tables), start, end)
+
+
 BACKFILLED_SQL = f"""
 SELECT id_numeric AS "ID", first_name AS "FIRST_NAME", last_name AS "LAST_NAME", email AS "EMAIL", phone AS "PHONE",
        created_at AS "CREATED_AT", NOT was_read AS backfilled
@@ -118,3 +166,23 @@ deleted AS (
   WHERE op = 'd' OR deleted = 'true')
 SELECT DISTINCT ON ("partition", "offset") l.* FROM change_log l JOIN changes c ON c.part = l."partition" AND c.off = l."offset"
 WHERE c.customer IS NULL OR c.customer NOT IN (SELECT customer FROM deleted)"""
+
+
+_BY_SOURCE_TIME = "source_ts_ms DESC, off DESC, part DESC"
+_FAULTY = "source_ts_ms >= epoch_ms(TIMESTAMP '2026-02-10') AND source_ts_ms < epoch_ms(TIMESTAMP '2026-02-11')"
+
+UNDONE_SQL = f"""
+WITH changes AS (SELECT * FROM ({S.flat_changes()}) WHERE id_numeric IS NOT NULL AND source_ts_ms IS NOT NULL),
+old AS ({S.latest_by_key("SELECT * FROM changes WHERE source_ts_ms < epoch_ms(TIMESTAMP '2026-02-10')", _BY_SOURCE_TIME)}),
+bad AS ({S.latest_by_key(f"SELECT * FROM changes WHERE {_FAULTY}", _BY_SOURCE_TIME)}),
+live AS (SELECT * FROM old WHERE deleted IS DISTINCT FROM 'true'),
+compared AS (
+  SELECT bad.id_numeric, live.id_numeric IS NULL AS was_gone, bad.deleted IS NOT DISTINCT FROM 'true' AS is_gone,
+         (live.first_name, live.last_name, live.email, live.phone, live.created_at)
+           IS DISTINCT FROM (bad.first_name, bad.last_name, bad.email, bad.phone, bad.created_at) AS differs,
+         live.first_name, live.last_name, live.email, live.phone, live.created_at
+  FROM bad LEFT JOIN live ON live.id_numeric = bad.id_numeric)
+SELECT id_numeric, CASE WHEN was_gone THEN 'delete' WHEN is_gone THEN 'insert' ELSE 'update' END AS action,
+       first_name, last_name, email, phone, created_at,
+       id_numeric IN (SELECT id_numeric FROM changes WHERE source_ts_ms >= epoch_ms(TIMESTAMP '2026-02-11')) AS changed_since
+FROM compared WHERE was_gone <> is_gone OR (NOT was_gone AND NOT is_gone AND differs)"""

@@ -1,6 +1,9 @@
 """Steps of the repair jobs that their results alone don't show."""
 
+import base64
+import json
 import os
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -63,3 +66,29 @@ def test_empty_log(spark, tables, scratch):
     none = log_table(spark, tables).filter("false")
     assert snapshots.write_daily_snapshots(spark, none, f"{scratch}/a").count() == 0
     assert repair.erase_customers(spark, none, table(spark, tables, "customer_replica").limit(2), f"{scratch}/b")[1].count() == 2
+
+
+def test_repairs_restore_the_state_before_the_period(spark):
+    """Made-up customers, each with a state before, in and after the faulty day."""
+    day = 86_400_000
+    start = datetime(2026, 2, 10, tzinfo=UTC)
+    at = lambda d: round(start.timestamp() * 1000) + d * day
+    changes = [
+        (1, -1, "Ann", "false"), (1, 0, "Anna", "false"), (1, 2, "Anne", "false"),
+        (2, -1, "Bob", None), (2, 0, "Bob", "true"),
+        (3, 0, "Cid", "false"),
+        (4, -1, "Dee", "false"), (4, 0, "Dee", "false"),
+        (5, -1, "Eve", "true"), (5, 0, "Eve", "true"),
+        (6, -1, "Fay", "false"), (6, 1, "Faye", "false"),
+    ]
+    payload = lambda key, d, name, deleted: {
+        "ID": {"scale": 0, "value": base64.b64encode(bytes([key])).decode()}, "FIRST_NAME": name, "__source_ts_ms": at(d), "__deleted": deleted,
+    }
+    rows = [(0, i, bytearray(json.dumps({"payload": payload(*c)}).encode())) for i, c in enumerate(changes)]
+    log = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    found = repair.repairs_for_period(log, start, start + timedelta(days=1)).orderBy("id_numeric").collect()
+    assert [(r.id_numeric, r.action, r.first_name, r.changed_since) for r in found] == [
+        (1, "update", "Ann", True),
+        (2, "insert", "Bob", False),
+        (3, "delete", None, False),
+    ]
