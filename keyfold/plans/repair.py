@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.functions.keys import base64_bytes
-from keyfold.functions.records import parse_once, record_column
+from keyfold.functions.keys import base64_bytes, unsigned_key
+from keyfold.functions.records import parse_once, record_column, value_text
 from keyfold.operators.latest import latest_per_key
 from keyfold.plans import sql_common as S
 from keyfold.plans.customers import decoded_changes, is_true, log_table, replica_rows, table
-from keyfold.plans.replication import BUSINESS_SCHEMA, business_rows
+from keyfold.plans.replication import BUSINESS_SCHEMA, REPLICA_SCHEMA, business_rows, soft_delete_rows
 from keyfold.session import run_folder
 from keyfold.sinks import keyed_table
 from keyfold.sources.batches import assign_batches, missed_messages
 from keyfold.sources.logs import MESSAGE_ID, stream_log
 from keyfold.streaming.replicator import Replicator, run_until_caught_up
 
+logger = logging.getLogger(__name__)
+
 BACKFILLED_SCHEMA = T.StructType([*BUSINESS_SCHEMA.fields, T.StructField("backfilled", T.BooleanType(), True)])
 
 
@@ -146,6 +149,51 @@ def undo_faulty_changes(
     return repairs_for_period(log_table(spark, tables), start, end)
 
 
+RECOVERED_SCHEMA = T.StructType([*REPLICA_SCHEMA.fields, T.StructField("recovered", T.BooleanType(), True)])
+
+
+def changes_without_key(log: DataFrame) -> DataFrame:
+    """Replica rows of changes whose record has no readable key, with the key that the message itself names.
+
+    ``id_numeric`` is null where that one can't be read either. Messages that are broken JSON or have
+    an empty payload are no changes.
+    """
+    text = value_text("value")
+    is_change = F.try_parse_json(text).isNotNull() & (F.size(F.json_object_keys(F.get_json_object(text, "$.payload"))) > 0)
+    named = unsigned_key(base64_bytes(F.from_json(F.col("key").cast("string"), "ID struct<value: string>").ID.value))
+    keep = ["partition", "offset", "key", "value"]
+    lost = replica_rows(decoded_changes(log, keep=keep), keep=keep).filter(F.col("id_numeric").isNull()).filter(is_change)
+    return lost.withColumn("id_numeric", named).drop("key", "value").dropDuplicates(["partition", "offset"])
+
+
+def recover_changes(spark: SparkSession, target: str, log: DataFrame, folder: str) -> int:
+    """Add changes without a readable key to ``target`` where it has no newer row; returns how many stay lost."""
+    found = changes_without_key(log)
+    found.write.parquet(f"{folder}/without_key")
+    lost = spark.read.schema(found.schema).parquet(f"{folder}/without_key")
+    keyed_table.backfill(spark, target, lost.filter("id_numeric is not null").withColumn("recovered", F.lit(True)))
+    return lost.filter("id_numeric is null").count()
+
+
+def recover_unreadable_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers whose current row is one that replication had dropped for its unreadable key.
+
+    The log is replicated as usual, then the dropped changes are added under the key of their message.
+    """
+    work = run_folder(spark, "recover_unreadable_keys")
+    sink = Replicator(
+        target=f"{work}/customers",
+        prepare=lambda batch: soft_delete_rows(batch).withColumn("recovered", F.lit(False)),
+        keys=["id_numeric"],
+        schema=RECOVERED_SCHEMA,
+        identity=f"{work}/checkpoint",
+    )
+    run_until_caught_up(stream_log(spark, tables, "change_log.parquet"), sink, f"{work}/checkpoint")
+    still_lost = recover_changes(spark, sink.target, log_table(spark, tables), work)
+    logger.warning("%d changes have no readable key in the message either and stay lost", still_lost)
+    return keyed_table.read_keyed_table(spark, sink.target).filter("recovered").drop("recovered")
+
+
 BACKFILLED_SQL = f"""
 SELECT id_numeric AS "ID", first_name AS "FIRST_NAME", last_name AS "LAST_NAME", email AS "EMAIL", phone AS "PHONE",
        created_at AS "CREATED_AT", NOT was_read AS backfilled
@@ -186,3 +234,11 @@ SELECT id_numeric, CASE WHEN was_gone THEN 'delete' WHEN is_gone THEN 'insert' E
        first_name, last_name, email, phone, created_at,
        id_numeric IN (SELECT id_numeric FROM changes WHERE source_ts_ms >= epoch_ms(TIMESTAMP '2026-02-11')) AS changed_since
 FROM compared WHERE was_gone <> is_gone OR (NOT was_gone AND NOT is_gone AND differs)"""
+
+_NAMED_KEYS = f"""
+SELECT * REPLACE (coalesce(id_numeric, CASE WHEN json_type(v, '$.payload') = 'OBJECT' AND len(json_keys(v, '$.payload')) > 0
+                                            THEN {S.unsigned_key(_KEY_BYTES)} END) AS id_numeric),
+       id_numeric IS NULL AS recovered
+FROM ({S.flat_changes()})"""
+
+RECOVERED_SQL = f"SELECT {S.REPLICA_SELECT} FROM ({S.latest_by_key(_NAMED_KEYS)}) WHERE recovered"

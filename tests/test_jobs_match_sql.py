@@ -26,6 +26,7 @@ CASES = [
     (evolving.replicate_evolving_schema, evolving.EVOLVING_REPLICA_SQL),
     (repair.backfill_late_start, repair.BACKFILLED_SQL),
     (repair.purge_deleted_customers, repair.PURGED_LOG_SQL),
+    (repair.recover_unreadable_keys, repair.RECOVERED_SQL),
     (repair.undo_faulty_changes, repair.UNDONE_SQL),
     (snapshots.customer_daily_snapshots, snapshots.DAILY_SNAPSHOTS_SQL),
     (replication.changed_rows_since_batch, replication.CHANGED_ROWS_SINCE_SECOND_BATCH_SQL),
