@@ -68,3 +68,24 @@ def test_large_groups_of_near_copies_equal_those_of_all_pairs(spark, monkeypatch
     found = near_duplicates.find_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _groups(texts, 4)
     assert len({g for _, g in _groups(texts, 4).values()}) > 10
+
+
+def test_steps_do_not_grow_with_a_group_of_loosely_similar_texts(spark, monkeypatch):
+    """Texts made up for the test: one text with many common changes, so that few of its copies are near any other."""
+    monkeypatch.setattr(near_duplicates, "MEMBERS", 30)
+    cut, steps = near_duplicates.cut_lineage, []
+    monkeypatch.setattr(near_duplicates, "cut_lineage", lambda df: steps.append(1) or cut(df))
+    rng = random.Random(3)
+    counts = []
+    for size in (40, 160):
+        texts = {}
+        for k in range(size):
+            words = [f"p{i}" for i in range(100)]
+            for place in rng.sample(range(0, 100, 7), 7):
+                words[place] = rng.choice(["", f"often{place}"])
+            texts[k] = " ".join(words)
+        steps.clear()
+        found = near_duplicates.find_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _groups(texts, 4)
+        counts.append(len(steps))
+    assert counts[0] == counts[1]
