@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyfold.plans import replication, streams
 from keyfold.sinks import keyed_table
-from keyfold.sources.logs import LOG_SCHEMA, stream_log
+from keyfold.sources.logs import LOG_SCHEMA, read_log, stream_log
 from keyfold.streaming import windows
 
 
@@ -78,3 +78,19 @@ def test_compacting_twice_keeps_the_rows(spark, log, scratch):
     before = keyed_table.read_keyed_table(spark, path).count()
     bases = {keyed_table.compact_in_place(spark, path, 1)["base"]["folder"] for _ in range(2)}
     assert len(bases) == 2 and keyed_table.read_keyed_table(spark, path).count() == before
+
+
+def test_messages_of_one_row_group_are_dealt_over_all_tasks(spark, log, scratch):
+    log.coalesce(1).write.parquet(f"{scratch}/log")
+    small = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        dealt = read_log(spark, f"{scratch}/log")
+        held = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(held) == log.count()
+    assert max(held) * spark.sparkContext.defaultParallelism < 2 * sum(held)
