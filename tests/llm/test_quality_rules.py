@@ -45,3 +45,23 @@ def test_scores_never_move_against_a_sign():
         score = trees.score(line.reshape(-1, 3)).reshape(50, 101)
         assert (sign * np.diff(score, axis=1) >= -1e-12).all()
     assert ((trees.score(x) > 0.5) == y).mean() > 0.9
+
+
+def test_trees_over_a_table_equal_those_over_the_same_rows_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 400)
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 20, (2000, 3)) / 4
+    y = (x[:, 0] - x[:, 1] + rng.random(2000) > 0).astype(float)
+    rows = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "x array<double>, y double").repartition(7)
+    whole = boosting.fit_table(rows, 3, [1, 0, 0], trees=7, depth=3)
+    assert np.allclose(whole.score(x), boosting.fit(x, y, [1, 0, 0], trees=7, depth=3).score(x))
+
+
+def test_trees_are_fitted_on_every_labelled_document(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(boosting, "fit_table", lambda rows, *_: seen.append(rows.count()) or boosting.fit(np.zeros((0, 1)), np.zeros(0)))
+    documents = spark.range(30_000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    labels = spark.range(29_000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    quality_rules.fit_rules(documents, labels)
+    held = labels.where("pmod(xxhash64(doc_id), 5) = 0").count()
+    assert seen == [29_000 - held] and 5_000 < held < 6_500
