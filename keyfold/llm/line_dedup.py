@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm.text import read_table, unused
+from keyfold.llm.text import each_text, read_table, unused
 
 #: Shortest line, in code points without outer white space, that counts as a repeat.
 LEAST_CHARS = 20
@@ -51,7 +51,7 @@ def _bits(keys: list[bytes]) -> np.ndarray:
 
 
 def _distinct_keys(texts: pa.Array) -> Iterator[list[bytes]]:
-    for text in texts.to_pylist():
+    for text in each_text(texts):
         yield list(set(line_keys(text)) - {b""})
 
 

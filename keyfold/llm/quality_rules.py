@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm import boosting
-from keyfold.llm.text import ASCII_SPACES, cut_lineage, read_table, unused
+from keyfold.llm.text import ASCII_SPACES, cut_lineage, each_text, read_table, unused
 
 SYMBOLS = b"#*$%&|<>"
 PUNCTUATION = b".,;:!?'\"()-"
@@ -84,7 +84,7 @@ def _scorer(trees: boosting.FlatTrees | None):
     tail = "score double" if trees else "shares array<double>"
 
     def apply(texts: pa.Array) -> pa.Array:
-        found = [statistics(x) for x in texts.to_pylist()]
+        found = [statistics(x) for x in each_text(texts)]
         counts = np.array([x[0] for x in found], np.int64).reshape(-1, len(COUNTS))
         shares = [x[1] for x in found]
         last = pa.array(trees.score(np.array(shares).reshape(-1, len(SHARES)))) if trees else pa.array(shares, pa.list_(pa.float64()))
